@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -38,8 +39,11 @@ def _norm(v, digits):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
     if v is pd.NaT:
         return None
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.datetime):
+        v = pd.Timestamp(v)
+        return v.tz_convert(None) if v.tzinfo else v
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
