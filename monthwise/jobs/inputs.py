@@ -48,14 +48,14 @@ clean AS (
   SELECT DISTINCT ON (client_nr, yearmonth)
          client_nr, yearmonth, credit_application, nr_credit_applications, total_nr_trx, nr_debit_trx,
          volume_debit_trx, nr_credit_trx, volume_credit_trx, min_balance, max_balance,
-         CASE WHEN isnan(CRG) THEN NULL ELSE CRG END AS CRG
+         CASE WHEN lower(CRG::VARCHAR) LIKE '%nan%' THEN NULL ELSE CRG END AS CRG
   FROM credit_loan
   WHERE client_nr IS NOT NULL AND yearmonth IS NOT NULL
   ORDER BY client_nr, yearmonth,
            credit_application DESC NULLS LAST, nr_credit_applications DESC NULLS LAST,
            total_nr_trx DESC NULLS LAST, nr_debit_trx DESC NULLS LAST, volume_debit_trx DESC NULLS LAST,
            nr_credit_trx DESC NULLS LAST, volume_credit_trx DESC NULLS LAST, min_balance DESC NULLS LAST,
-           max_balance DESC NULLS LAST, (CASE WHEN isnan(CRG) THEN NULL ELSE CRG END) DESC NULLS LAST
+           max_balance DESC NULLS LAST, (CASE WHEN lower(CRG::VARCHAR) LIKE '%nan%' THEN NULL ELSE CRG END) DESC NULLS LAST
 )"""
 
 # DuckDB: stand-in scores over the clean panel.

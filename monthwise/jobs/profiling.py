@@ -198,7 +198,7 @@ FROM credit_loan"""
 NULL_PROFILE_SQL = "SELECT column_name, n_missing, n_rows, " \
     "CASE WHEN n_rows > 0 THEN n_missing / n_rows END AS share_missing FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, "
-    + (f"count(*) FILTER (WHERE {c} IS NULL OR isnan({c}))" if c == "CRG" else f"count(*) FILTER (WHERE {c} IS NULL)")
+    + (f"count(*) FILTER (WHERE {c} IS NULL OR lower({c}::VARCHAR) LIKE '%nan%')" if c == "CRG" else f"count(*) FILTER (WHERE {c} IS NULL)")
     + " AS n_missing, count(*) AS n_rows FROM credit_loan"
     for c in CREDIT_PANEL.column_names) + "\n)"
 
