@@ -60,6 +60,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise a DataFrame to the shared checkpoint folder (reliable under executor loss)."""
+    """Materialise a DataFrame to the shared checkpoint folder (reliable under executor loss).
+
+    The frame is persisted first so the checkpoint write does not compute it a second time.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
