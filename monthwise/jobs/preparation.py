@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel, stand_in_split
+from monthwise.ml.kshape import fit_kshape
 from monthwise.operators import prepare as PR
 from monthwise.operators.joins import nearest_join
 from monthwise.spec import CREDIT_PANEL, FIRST_MONTH, LAST_MONTH
@@ -85,6 +86,11 @@ def series_znorm(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.select("client_nr", PR.znorm_array("series").alias("series"))
 
 
+def kshape_cluster(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Clients in k clusters by the shape of their z-normalised monthly application series."""
+    return fit_kshape(series_znorm(spark, data_dir), "client_nr", "series", k=k)
+
+
 def _per_client_volumes(panel: DataFrame):
     per = panel.groupBy("client_nr").agg(
         F.count("CRG").alias("_known"),
