@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
-from monthwise.operators.profile import ever_positive_expr
 from monthwise.runtime import read_table, work_path
 from monthwise.sources import exports as X
 from monthwise.sources import warehouse as WH

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthwise.spec import CREDIT_PANEL, PanelSpec
 
@@ -166,6 +165,3 @@ def crosstab(df: DataFrame, cols: Sequence[str], count_name: str = "n") -> DataF
 def with_entity_row_count(df: DataFrame, spec: PanelSpec = CREDIT_PANEL, name: str = "number_rows") -> DataFrame:
     return df.withColumn(name, F.count(F.lit(1)).over(Window.partitionBy(spec.entity)))
 
-
-def schema_of(columns: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    return T.StructType([T.StructField(c, t, True) for c, t in columns])

@@ -115,7 +115,3 @@ def last_n_per_entity(df: DataFrame, n: int = 32, spec: PanelSpec = CREDIT_PANEL
     ranked = df.withColumn(rank_name, F.row_number().over(history_desc(spec)))
     return ranked.where(F.col(rank_name) <= n)
 
-
-def with_columns_once(df: DataFrame, keep: Sequence[str], new: Sequence[Column]) -> DataFrame:
-    """Project kept columns plus new expressions in one select (one window stage)."""
-    return df.select(*[F.col(c) for c in keep], *new)
