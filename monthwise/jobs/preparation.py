@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel, stand_in_split
 from monthwise.ml.kshape import fit_kshape
+from monthwise.operators.knn import knn_impute as exact_knn_impute
 from monthwise.operators import prepare as PR
 from monthwise.operators.joins import nearest_join
 from monthwise.spec import CREDIT_PANEL, FIRST_MONTH, LAST_MONTH
@@ -91,6 +92,12 @@ def kshape_cluster(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     return fit_kshape(series_znorm(spark, data_dir), "client_nr", "series", k=k)
 
 
+def knn_impute(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Each missing measure filled with the mean of that column over the k nearest rows that have it."""
+    panel = clean_credit_panel(spark, data_dir).select(*KEY, *MEASURES)
+    return exact_knn_impute(panel, KEY, MEASURES, k=k)
+
+
 def _per_client_volumes(panel: DataFrame):
     per = panel.groupBy("client_nr").agg(
         F.count("CRG").alias("_known"),
