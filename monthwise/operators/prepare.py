@@ -37,9 +37,12 @@ def column_quantile_row(df: DataFrame, columns: Sequence[str], p: float, prefix:
     return q.agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"{prefix}{c}") for c in columns])
 
 
-def cap_upper_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.99) -> DataFrame:
-    """Replace each value by min(value, its column's q-quantile), as double; nulls stay null."""
-    caps = column_quantile_row(df, columns, q, "_cap_")
+def cap_upper_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.99, fit_rows: str | None = None) -> DataFrame:
+    """Replace each value by min(value, its column's q-quantile), as double; nulls stay null.
+
+    With ``fit_rows`` (a boolean column) the quantiles come from those rows only.
+    """
+    caps = column_quantile_row(df.where(F.col(fit_rows)) if fit_rows else df, columns, q, "_cap_")
     joined = attach_row(df, caps)
     return joined.select(
         *[cap_above(c, F.col(f"_cap_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
@@ -153,20 +156,23 @@ def znorm_array(arr_col: str):
 
 
 def impute_from_nearest_entity(panel: DataFrame, spec: PanelSpec = CREDIT_PANEL, volume: str = "volume_debit_trx",
-                               name: str = "CRG_imputed") -> DataFrame:
+                               name: str = "CRG_imputed", donor_rows: str | None = None) -> DataFrame:
     """Entities with no grade at all take the median grade of the entity with the nearest median volume.
 
     Donors are entities with a known grade; their medians use graded rows only.  A recipient's
-    volume is its median over all rows.  Partly graded entities keep their own values.
+    volume is its median over all rows.  Partly graded entities keep their own values.  With
+    ``donor_rows`` (a boolean column) only entities whose rows are all marked can donate.
     """
     grade = spec.grade
+    fit = F.col(donor_rows) if donor_rows else F.lit(True)
     per_entity = panel.groupBy(spec.entity).agg(
+        F.bool_and(fit).alias("_fit"),
         F.count(F.col(grade)).alias("_known"),
         F.median(F.col(volume)).alias("_vol_all"),
         F.median(F.when(F.col(grade).isNotNull(), F.col(volume))).alias("_vol_graded"),
         F.median(F.col(grade)).alias("_grade_median"),
     )
-    donors = per_entity.where(F.col("_known") > 0).select(
+    donors = per_entity.where((F.col("_known") > 0) & F.col("_fit")).select(
         F.col(spec.entity).alias("donor"), F.col("_vol_graded").alias("donor_volume"), "_grade_median")
     recipients = per_entity.where(F.col("_known") == 0).select(spec.entity, F.col("_vol_all").alias("volume"))
     matched = nearest_join(recipients, donors, spec.entity, "volume", "donor", "donor_volume",
