@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
-from monthwise.runtime import read_table, work_path
+from monthwise.runtime import fresh_path, read_table
 from monthwise.sources import exports as X
 from monthwise.sources import warehouse as WH
 from monthwise.sources.panel import conform_schema
@@ -20,7 +20,7 @@ PANEL_COLUMNS = CREDIT_PANEL.column_names
 
 
 def _root(spark: SparkSession, output_root: str | None, name: str) -> str:
-    return output_root or work_path(spark, name)
+    return fresh_path(spark, output_root, name)
 
 
 def ingest_panel_snapshot(spark: SparkSession, data_dir: str, run_id: str = "manual",
@@ -71,9 +71,9 @@ def csv_panel_ingest(spark: SparkSession, data_dir: str, output_root: str | None
     apps, acts = _exports(spark, data_dir)
     for name, df in (("applications", apps), ("activity", acts)):
         marked = df.withColumn("accepted", X.export_accepted())
-        marked.where("accepted").drop("accepted").write.mode("overwrite").parquet(f"{root}/{name}/accepted")
+        marked.where("accepted").drop("accepted").write.mode("errorifexists").parquet(f"{root}/{name}/accepted")
         marked.where(~F.col("accepted")).drop("accepted").withColumn("source", F.lit(name)).write.mode(
-            "overwrite").parquet(f"{root}/{name}/rejected")
+            "errorifexists").parquet(f"{root}/{name}/rejected")
     return X.screen_exports(apps, acts)
 
 
@@ -81,7 +81,7 @@ def merge_panel_sources(spark: SparkSession, data_dir: str, output_root: str | N
     """Full outer join of the two exports into the merged panel, written for the mixed-model job."""
     root = _root(spark, output_root, "merged_panel")
     apps, acts = _exports(spark, data_dir)
-    X.merge_exports(apps, acts).write.mode("overwrite").parquet(root)
+    X.merge_exports(apps, acts).write.mode("errorifexists").parquet(root)
     return spark.read.parquet(root).select(*PANEL_COLUMNS)
 
 

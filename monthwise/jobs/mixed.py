@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from monthwise.ml import mixed as MX
 from monthwise.operators.prepare import standardize
-from monthwise.runtime import read_table, work_path
+from monthwise.runtime import fresh_path, read_table
 from monthwise.sources import exports as X
 
 SCALED = ["nr_credit_trx", "min_balance", "volume_credit_trx", "volume_debit_trx"]
@@ -34,9 +34,9 @@ def _fit(spark: SparkSession, data_dir: str) -> MX.MixedLogitFit:
 def mixed_logit(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Fixed effects and the two intercept variances; the fitted intercept tables are written for scoring."""
     fit = _fit(spark, data_dir)
-    root = output_root or work_path(spark, "mixed_logit")
-    fit.intercepts_a.withColumnRenamed("_ua", "intercept").write.mode("overwrite").parquet(f"{root}/client_intercepts")
-    fit.intercepts_b.withColumnRenamed("_vb", "intercept").write.mode("overwrite").parquet(f"{root}/month_intercepts")
+    root = fresh_path(spark, output_root, "mixed_logit")
+    fit.intercepts_a.withColumnRenamed("_ua", "intercept").write.mode("errorifexists").parquet(f"{root}/client_intercepts")
+    fit.intercepts_b.withColumnRenamed("_vb", "intercept").write.mode("errorifexists").parquet(f"{root}/month_intercepts")
     rows = list(zip(fit.terms, fit.coefficients)) + [("var_client", fit.var_a), ("var_month", fit.var_b)]
     return spark.createDataFrame(rows, "term string, estimate double")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
-from monthwise.runtime import read_table, work_path
+from monthwise.runtime import fresh_path, read_table
 from monthwise.sources import requests as R
 
 PARSED_COLUMNS = ["request_id", "upload_id", "received_at", "client_nr", "yearmonth", *R.MEASURES, "CRG"]
@@ -18,10 +18,10 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_score_requests(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Typed, deduplicated valid requests; invalid ones written apart with raw text and failing column."""
-    root = output_root or work_path(spark, "requests")
+    root = fresh_path(spark, output_root, "requests")
     raw = _raw(spark, data_dir)
-    R.invalid_requests(raw).write.mode("overwrite").parquet(f"{root}/invalid")
-    R.valid_requests(raw).write.mode("overwrite").parquet(f"{root}/parsed")
+    R.invalid_requests(raw).write.mode("errorifexists").parquet(f"{root}/invalid")
+    R.valid_requests(raw).write.mode("errorifexists").parquet(f"{root}/parsed")
     return spark.read.parquet(f"{root}/parsed").select(*PARSED_COLUMNS)
 
 

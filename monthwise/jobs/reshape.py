@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
 from monthwise.jobs.preparation import calendar_months
 from monthwise.operators import reshape as RS
-from monthwise.runtime import work_path
+from monthwise.runtime import fresh_path
 from monthwise.spec import CREDIT_PANEL
 
 WIDE_MEASURES = ["nr_debit_trx", "volume_debit_trx", "nr_credit_trx", "volume_credit_trx", "min_balance",
@@ -38,8 +38,8 @@ def wide_training_table(spark: SparkSession, data_dir: str, target_month: int =
     zeros = {m: F.array_repeat(F.lit(0).cast(panel.schema[m].dataType), len(months)) for m in WIDE_MEASURES}
     out = wide.select("client_nr", *[F.coalesce(F.col(m), zeros[m]).alias(m) for m in WIDE_MEASURES],
                       "credit_application_target")
-    path = output_path or work_path(spark, "wide_table")
-    out.write.mode("overwrite").parquet(path)
+    path = fresh_path(spark, output_path, "wide_table")
+    out.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -50,6 +50,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), "monthwise", *parts, uuid.uuid4().hex])
 
 
+def fresh_path(spark: SparkSession, parent: str | None, name: str) -> str:
+    """A new folder for one run's output: below ``parent`` when given, else in the work folder.
+
+    Jobs write only into folders they create this way, so nothing already stored under a
+    caller's path is replaced.
+    """
+    if parent:
+        return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return work_path(spark, name)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a Parquet table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir else f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -9,7 +9,7 @@ from monthwise.operators.knn import knn_impute
 
 
 def brute_force(rows, k=3):
-    """Every pair compared: the reference for small inputs."""
+    """Every pair compared: the expected answer for small inputs."""
     out = {}
     m = len(rows[0][1])
     for key, vals in rows:
