@@ -131,8 +131,11 @@ def guarded_corr(a: Column, b: Column) -> Column:
     """Pearson correlation over rows where both are non-null; null for n < 2 or zero variance."""
     both = a.isNotNull() & b.isNotNull()
     aa, bb = F.when(both, a.cast("double")), F.when(both, b.cast("double"))
-    ok = (F.count(aa) >= 2) & (F.var_samp(aa) > 0) & (F.var_samp(bb) > 0)
-    return F.when(ok, F.corr(aa, bb))
+    va, vb = F.var_samp(aa), F.var_samp(bb)
+    ok = (F.count(aa) >= 2) & (va > 0) & (vb > 0)
+    # covariance over the product of deviations (the n - 1 factors cancel); try_divide because
+    # Spark evaluates aggregate results even behind a guard and ANSI division by zero raises
+    return F.when(ok, F.try_divide(F.covar_samp(aa, bb), F.sqrt(va * vb)))
 
 
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:

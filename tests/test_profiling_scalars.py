@@ -83,3 +83,13 @@ def test_equal_width_bin_edges(spark):
     df = spark.createDataFrame([(0.0,), (0.05,), (0.050001,), (0.3,), (1.0,), (None,)], "s double")
     got = [r.b for r in df.select(S.equal_width_bin("s", 0.0, 1.0, 20).alias("b")).collect()]
     assert got == [0, 0, 1, 5, 19, None]
+
+
+def test_corr_matrix_constant_and_sparse_columns(spark):
+    from monthwise.operators.profile import corr_matrix
+    df = spark.createDataFrame([(1.0, 2.0, None), (1.0, 3.0, 5.0), (1.0, 4.0, None), (1.0, 6.0, 1.0)],
+                               "a double, b double, c double")
+    got = {(r.col_a, r.col_b): (r.corr, r.n) for r in corr_matrix(df, ["a", "b", "c"]).collect()}
+    assert got[("a", "b")] == (None, 4)
+    assert got[("b", "c")][1] == 2 and got[("b", "c")][0] == pytest.approx(-1.0)
+    assert got[("a", "c")] == (None, 2)
