@@ -15,7 +15,7 @@ BLOCK_WORDS = 1024
 SHARD_BLOCKS = 4096
 SEED = 17
 #: Rows whose running word count one task works out.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 4_000
 #: Block numbers that one row is turned into at a time, so that a large source is spread over tasks.
 SPREAD = 10_000
 #: A prime above every possible number of blocks (3e9, where products would leave the range of a

@@ -17,7 +17,7 @@ PIVOTS = 256
 POSTED = 64
 READ = 32
 #: Share of a block, best footrule distance first, whose inner products are computed.
-RERANKED = 0.15
+RERANKED = 0.25
 
 
 class PivotFiles:

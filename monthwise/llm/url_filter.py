@@ -21,6 +21,7 @@ RULES = (
 PER_BLOCK = 6
 BITS = 4
 MOST_BLOCKS = 2**20
+OWN_COLUMNS = {"host", "path", "rule", "verdict", "possible", "bloom", "lengths"}
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -55,7 +56,7 @@ def judge(urls: DataFrame, url_col: str, listed: DataFrame) -> DataFrame:
 
     A listed address fits its host and all subdomains if the path starts with its own; the
     longest wins, then the one with the longer host.  What no listed address fits is allowed,
-    with a null rule.
+    with a null rule.  Columns of ``urls`` named like those used here are left out.
 
     All addresses that could be listed for a url are made from it: each parent host with each
     start of the path that is as long as a listed path.  The filter removes nearly all of them.
@@ -68,7 +69,8 @@ def judge(urls: DataFrame, url_col: str, listed: DataFrame) -> DataFrame:
 
     host, path = host_and_path(F.col(url_col))
     # the optimiser folds these two columns into the expressions that use them, as constants
-    seen = urls.withColumns({"host": host, "path": path, "bloom": bloom, "lengths": lengths})
+    others = [F.col(f"`{c}`") for c in urls.columns if c.lower() not in OWN_COLUMNS]
+    seen = urls.select(*others, host.alias("host"), path.alias("path"), bloom.alias("bloom"), lengths.alias("lengths"))
     parents = F.transform(F.sequence(F.lit(1), F.size(F.split("host", r"\."))), lambda i: F.call_function("substring_index", F.col("host"), F.lit("."), -i))
     starts = F.transform(F.filter("lengths", lambda n: n <= F.length("path")), lambda n: F.col("path").substr(F.lit(1), n))
     keys = F.flatten(F.transform(parents, lambda h: F.transform(starts, lambda p: F.concat(h, p))))
