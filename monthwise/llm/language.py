@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.held_out import held_out
 from monthwise.runtime import read_table
 
-#: Documents of each language that its profile is learned from, at most; those with the smallest hash of their id.
+#: Documents of each language that its profile is learned from, about; those with the smallest hash of their id.
 SAMPLE = 2_000
 #: N-grams in a profile, most frequent first.
 PROFILE = 400
@@ -81,10 +81,12 @@ class Profiles:
 
 def learn(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Profiles:
     """Profiles of all languages, from documents with a known language that are not held out."""
-    named = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col)).select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"))
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    drawn = named.withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE).select("id", "lang").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(drawn, ["id", "lang"], "left_semi")
+    named = docs.where(F.col(lang_col).isNotNull() & ~held_out(id_col)).select(
+        F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    # one row per language; hashes are even, so a share of their range is a share of the documents
+    share = named.groupBy("lang").agg((SAMPLE / F.count("*")).alias("share"))
+    drawn = F.pmod(F.xxhash64("id"), F.lit(2**30)) < F.col("share") * 2**30
+    texts = named.join(F.broadcast(share), "lang").where(drawn)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
