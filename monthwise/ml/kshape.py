@@ -1,16 +1,12 @@
 """k-Shape clustering of equal-length series (Paparrizos and Gravano, 2015).
 
 Distance is the shape-based distance ``1 - max_w NCC_w(x, c)`` over all shifts w; a
-series or centroid with zero norm is at distance 1 from everything.  Each iteration:
-
-* executors (``mapInPandas``, centroids broadcast: k x m numbers) align every series to its
-  cluster's centroid and emit partial sums of ``x x^T`` per cluster;
-* Spark sums them per cluster (k x m x m numbers) and the driver takes the top eigenvector
-  of ``Q S Q`` (``Q`` the centring matrix) as the new centroid;
-* executors reassign every series to its nearest centroid, ties to the lower cluster id.
-
-It stops when no assignment changes.  An empty cluster is reseeded with the series of
-highest seeded hash among the members of the largest cluster.
+series or centroid with zero norm is at distance 1 from everything.  Series are first
+reduced to distinct ones with a count, so equal series always share a cluster.  One pass
+of executors (``mapInPandas``, centroids shipped along: k x m numbers) assigns every
+series to its nearest centroid, ties to the lower cluster, aligns it, and emits partial
+sums of ``x x^T`` per cluster.  The driver takes the top eigenvector of ``Q S Q`` (``Q``
+the centring matrix), signed to agree with the members, as the new centroid.
 """
 
 from __future__ import annotations
@@ -21,112 +17,109 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from monthwise.runtime import cut_lineage
 
 
-def ncc_max(x: np.ndarray, c: np.ndarray) -> tuple[float, int]:
-    """Maximum normalised cross-correlation of x against c and the shift that attains it."""
-    nx, nc = np.linalg.norm(x), np.linalg.norm(c)
-    if nx == 0 or nc == 0:
-        return 0.0, 0
-    m = len(x)
-    size = 1 << int(np.ceil(np.log2(2 * m - 1)))
-    cc = np.fft.irfft(np.fft.rfft(x, size) * np.conj(np.fft.rfft(c, size)), size)
-    cc = np.concatenate([cc[-(m - 1):], cc[:m]]) / (nx * nc)
-    i = int(np.argmax(cc))
-    return float(cc[i]), i - (m - 1)
+def correlate(x: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Highest normalised cross-correlation of each row of ``x`` with each row of ``c``, and its shift."""
+    m = x.shape[1]
+    size = 1 << int(np.ceil(np.log2(2 * m)))
+    norms = np.linalg.norm(x, axis=1)[:, None] * np.linalg.norm(c, axis=1)[None, :]
+    spectra = np.fft.rfft(x, size)
+    best, at = np.zeros(norms.shape), np.zeros(norms.shape, int)
+    for j, other in enumerate(np.conj(np.fft.rfft(c, size))):
+        products = np.fft.irfft(spectra * other, size)
+        products = np.concatenate([products[:, size - m + 1:], products[:, :m]], axis=1)
+        # rounding keeps equal correlations equal, so that the first shift wins
+        at[:, j] = np.argmax(products.round(9), axis=1)
+        best[:, j] = products[np.arange(len(x)), at[:, j]]
+    return np.where(norms > 0, best / np.where(norms > 0, norms, 1), 0.0), np.where(norms > 0, at - (m - 1), 0)
 
 
-def shift(x: np.ndarray, w: int) -> np.ndarray:
-    """x shifted by w positions with zero fill."""
-    if w == 0:
-        return x.copy()
-    out = np.zeros_like(x)
-    if w > 0:
-        out[w:] = x[:-w]
-    else:
-        out[:w] = x[-w:]
-    return out
+def shifted(x: np.ndarray, by: np.ndarray) -> np.ndarray:
+    """Each row moved left by its own number of places, with zero fill."""
+    at = np.arange(x.shape[1])[None, :] + by[:, None]
+    inside = (at >= 0) & (at < x.shape[1])
+    return np.where(inside, np.take_along_axis(x, np.clip(at, 0, x.shape[1] - 1), axis=1), 0.0)
 
 
 def sbd(x: np.ndarray, c: np.ndarray) -> float:
-    return 1.0 - ncc_max(x, c)[0] if np.linalg.norm(x) > 0 and np.linalg.norm(c) > 0 else 1.0
-
+    return 1.0 - float(correlate(x[None, :], c[None, :])[0][0, 0])
 
-def _assign(series: np.ndarray, centroids: np.ndarray) -> int:
-    d = [sbd(series, c) for c in centroids]
-    return int(np.argmin(d))
 
-
-def extract_shape(s: np.ndarray, m: int) -> np.ndarray:
-    """Top eigenvector of the centred scatter matrix, z-normalised."""
+def extract_shape(scatter: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Top eigenvector of the centred scatter matrix, on the side of the members' sum, z-normalised."""
+    m = len(total)
     q = np.eye(m) - np.ones((m, m)) / m
-    vals, vecs = np.linalg.eigh(q @ s @ q)
-    c = vecs[:, -1]
+    c = np.linalg.eigh(q @ scatter @ q)[1][:, -1]
+    c = c - c.mean()
     sd = c.std()
-    return (c - c.mean()) / sd if sd > 0 else np.zeros(m)
+    return np.zeros(m) if sd < 1e-12 or not scatter.any() else (c if c @ total >= 0 else -c) / sd
+
 
+def fit_kshape(df: DataFrame, entity: str, series: str, k: int = 3, seed: int = 42) -> DataFrame:
+    """Cluster id (0..k-1) for every entity.
 
-def fit_kshape(df: DataFrame, entity: str, series: str, k: int = 3, max_iter: int = 20,
-               seed: int = 42) -> DataFrame:
-    """Cluster id (0..k-1) for every entity."""
-    spark = df.sparkSession
-    first = df.select(F.size(series).alias("m")).first()
+    Repeats until no assignment changes, or until an earlier assignment returns, after which
+    the rounds would only repeat.  A cluster that becomes empty starts again from a series
+    that differs from all centroids, if there is one.
+    """
+    shapes = cut_lineage(df.groupBy(F.col(series).alias("x")).agg(F.count("*").cast("double").alias("n"))
+                         .withColumn("start", F.pmod(F.xxhash64(F.lit(seed), "x"), F.lit(k)).cast("int")))
+    first = shapes.select(F.size("x")).first()
     if first is None:
         return df.select(entity, F.lit(0).alias("cluster"))
-    m = int(first["m"])
-    state = cut_lineage(df.select(entity, F.col(series).alias("_x"),
-                                  F.pmod(F.xxhash64(F.lit(seed), F.col(entity)), F.lit(k)).cast("int").alias("cluster"),
-                                  F.xxhash64(F.lit(seed + 1), F.col(entity)).alias("_h")))
-    centroids = np.zeros((k, m))
-    part_schema = T.StructType([T.StructField("cluster", T.IntegerType()), T.StructField("idx", T.IntegerType()),
-                                T.StructField("v", T.DoubleType())])
-    for _ in range(max_iter):
-        shared = spark.sparkContext.broadcast(centroids)
-
-        def scatter(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            cents = shared.value
-            acc = np.zeros((k, m, m))
-            for pdf in batches:
-                for x, cl in zip(pdf["_x"], pdf["cluster"]):
-                    x = np.asarray(x, dtype=float)
-                    c = cents[cl]
-                    if np.linalg.norm(c) > 0 and np.linalg.norm(x) > 0:
-                        x = shift(x, ncc_max(x, c)[1])
-                    acc[cl] += np.outer(x, x)
-            nz = np.argwhere(acc != 0)
-            yield pd.DataFrame({"cluster": nz[:, 0].astype("int32"), "idx": (nz[:, 1] * m + nz[:, 2]).astype("int32"),
-                                "v": acc[nz[:, 0], nz[:, 1], nz[:, 2]]})
-
-        sums = state.select("_x", "cluster").mapInPandas(scatter, part_schema).groupBy("cluster", "idx").agg(
-            F.sum("v").alias("v")).collect()
-        mats = np.zeros((k, m, m))
-        for r in sums:
-            mats[r.cluster, r.idx // m, r.idx % m] = r.v
-        centroids = np.array([extract_shape(mats[j], m) for j in range(k)])
-        shared_c = spark.sparkContext.broadcast(centroids)
-        out_schema = T.StructType(state.schema.fields + [T.StructField("_new", T.IntegerType())])
-
-        def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            cents = shared_c.value
-            for pdf in batches:
-                pdf["_new"] = [_assign(np.asarray(x, dtype=float), cents) for x in pdf["_x"]]
-                yield pdf
-
-        moved = cut_lineage(state.mapInPandas(assign, out_schema))
-        changes = moved.where(F.col("_new") != F.col("cluster")).count()
-        state = moved.drop("cluster").withColumnRenamed("_new", "cluster")
-        sizes = {r.cluster: r["count"] for r in state.groupBy("cluster").count().collect()}
-        empty = [j for j in range(k) if sizes.get(j, 0) == 0]
-        for j in empty:
-            donor = max(sizes, key=lambda c: (sizes[c], -c))
-            pick = state.where(F.col("cluster") == donor).orderBy(F.col("_h").desc()).select("_h").first()
-            state = cut_lineage(state.withColumn("cluster", F.when(F.col("_h") == pick["_h"], j)
-                                                 .otherwise(F.col("cluster"))))
-            sizes[donor] -= 1
-            sizes[j] = 1
-        if changes == 0 and not empty:
+    m = first[0]
+
+    def assigned(batch: pd.DataFrame, centroids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        x = np.stack(batch["x"]).astype(float)
+        if centroids is None:
+            return x, batch["start"].to_numpy(), np.zeros(len(x), int)
+        score, at = correlate(x, centroids)
+        cluster = np.argmax(score.round(9), axis=1)
+        return x, cluster, at[np.arange(len(x)), cluster]
+
+    def one_round(centroids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total, digest = np.zeros((k, m + 1, m + 1)), 0
+            for batch in batches:
+                x, cluster, at = assigned(batch, centroids)
+                x = np.column_stack([shifted(x, at), np.ones(len(x))])
+                weight = batch["n"].to_numpy()[:, None]
+                for j in range(k):
+                    own = cluster == j
+                    total[j] += x[own].T @ (x[own] * weight[own])
+                digest += int((batch["h"].to_numpy() % 2**31 * (cluster + 1)).sum())
+            yield pd.DataFrame({"i": np.arange(total.size + 1), "v": [*total.ravel(), 0.0], "d": [0] * total.size + [digest]})
+
+        rows = (shapes.withColumn("h", F.xxhash64("x")).mapInPandas(sums, "i int, v double, d long")
+                .groupBy("i").agg(F.sum("v"), F.sum("d")).collect())
+        flat = np.zeros(k * (m + 1) ** 2)
+        for i, v, _ in rows:
+            if i < len(flat):
+                flat[i] = v
+        total = flat.reshape(k, m + 1, m + 1)
+        return total[:, :m, :m], total[:, :m, m], total[:, m, m], sum(d for _, _, d in rows)
+
+    centroids, seen = None, set()
+    while True:
+        scatter, total, sizes, digest = one_round(centroids)
+        if digest in seen:
             break
-    return state.select(entity, "cluster")
+        seen.add(digest)
+        centroids = np.array([extract_shape(s, t) for s, t in zip(scatter, total, strict=True)])
+        empty = np.flatnonzero(sizes == 0)
+        if len(empty):
+            others = shapes.where(F.exists("x", lambda v: v != 0)).orderBy(F.xxhash64("x")).limit(10 * k).collect()
+            for row in others:
+                x = np.array(row["x"], dtype=float)
+                if len(empty) and correlate(x[None, :], centroids)[0].max() < 1 - 1e-6:
+                    centroids[empty[0]], empty = x, empty[1:]
+
+    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"x": batch["x"], "cluster": assigned(batch, centroids)[1]})
+
+    labelled = cut_lineage(shapes.mapInPandas(label, "x array<double>, cluster int"))
+    return df.select(entity, F.col(series).cast("array<double>").alias("x")).join(labelled, "x").select(entity, "cluster")

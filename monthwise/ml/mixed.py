@@ -1,36 +1,35 @@
 """Logistic regression with crossed random intercepts, fitted by penalised quasi-likelihood.
 
 Model: ``logit P(y = 1) = x'b + u[group_a] + v[group_b]`` with ``u ~ N(0, s_a)`` and
-``v ~ N(0, s_b)`` (Breslow and Clayton, 1993).  Each iteration:
-
-* one aggregation gives the fixed-effect gradient and the k x k information matrix, and
-  the driver takes a Newton step (k is the number of fixed effects, here 6);
-* then, block by block on freshly computed probabilities (stepping all blocks from the
-  same residuals would overshoot), one aggregation per grouping takes a penalised Newton
-  step for every intercept,
-  ``u <- u + (sum(y - p) - u / s) / (sum(w) + 1 / s)`` with ``w = p (1 - p)``, and sets
-  ``s`` to the mean of ``u^2 + 1 / (sum(w) + 1 / s)``.
-
-Intercepts stay in DataFrames (one row per client or month) and are joined back to the
-rows; rows are partitioned by the first grouping so that join needs no shuffle, and the
-second grouping's table (one row per month) is broadcast.
+``v ~ N(0, s_b)`` (Breslow and Clayton, 1993).  ``group_a`` may have any number of values,
+``group_b`` few (months).  Each iteration is one pass over the rows:
+
+* executors hold one entity's rows together, solve its intercept ``u`` for the present
+  ``b`` and ``v`` exactly, and eliminate it from the Newton equations, so nothing about an
+  entity is kept between passes;
+* Spark sums the remaining equations (one row and column per fixed effect and month), and
+  the driver takes a joint Newton step for ``b`` and ``v``;
+* each variance becomes the mean of its intercepts' squares plus their uncertainty.
+
+The fit ends when neither the step nor the variances change, and fails if they never settle.
 PQL shrinks variances of rare binary outcomes compared with a Laplace fit.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.runtime import cut_lineage
 
-
 MIN_VARIANCE = 1e-10
+MOST_ITERATIONS = 2000
 
 
 @dataclass
@@ -43,67 +42,82 @@ class MixedLogitFit:
     intercepts_b: DataFrame
 
 
-def _eta(coef: Sequence[float], xs: Sequence[str]):
-    expr = F.lit(float(coef[0]))
-    for b, x in zip(coef[1:], xs):
-        expr = expr + F.lit(float(b)) * F.col(x)
-    return expr
-
-
-def _update(rows: DataFrame, key: str, name: str, var: float) -> DataFrame:
-    """Penalised Newton step for every intercept of one grouping; returns (key, name, _h)."""
-    resid = F.col("y") - F.col("_p")
-    w = F.col("_p") * (1 - F.col("_p"))
-    agg = rows.groupBy(key).agg(F.sum(resid).alias("_g"), F.sum(w).alias("_h"), F.first(name).alias("_u"))
-    step = (F.col("_g") - F.col("_u") / F.lit(var)) / (F.col("_h") + F.lit(1.0 / var))
-    return agg.select(key, (F.col("_u") + step).alias(name), "_h")
-
-
-def fit_mixed_logit(rows: DataFrame, y: str, xs: Sequence[str], group_a: str, group_b: str,
-                    iterations: int = 12, tol: float = 1e-4) -> MixedLogitFit:
-    xs = list(xs)
-    k = len(xs) + 1
-    data = rows.select(F.col(y).cast("double").alias("y"), *[F.col(x).cast("double").alias(x) for x in xs],
-                       group_a, group_b).repartition(group_a)
-    data = cut_lineage(data)
-    u = cut_lineage(data.select(group_a).distinct().withColumn("_ua", F.lit(0.0)))
-    v = cut_lineage(data.select(group_b).distinct().withColumn("_vb", F.lit(0.0)))
-    coef = np.zeros(k)
-    var_a, var_b = 1.0, 1.0
-    ones = [F.lit(1.0)] + [F.col(x) for x in xs]
-
-    def scored(coef_now, u_now, v_now) -> DataFrame:
-        eta = _eta(coef_now, xs) + F.col("_ua") + F.col("_vb")
-        return data.join(u_now, group_a).join(F.broadcast(v_now), group_b).withColumn(
-            "_p", F.lit(1.0) / (F.lit(1.0) + F.exp(-eta)))
-
-    for _ in range(iterations):
-        # block 1: Newton step for the fixed effects with the intercepts held
-        cur = scored(coef, u, v)
-        w = F.col("_p") * (1 - F.col("_p"))
-        resid = F.col("y") - F.col("_p")
-        aggs = [F.sum(resid * ones[i]).alias(f"g{i}") for i in range(k)]
-        aggs += [F.sum(w * ones[i] * ones[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
-        stats = cur.agg(*aggs).first()
-        grad = np.array([stats[f"g{i}"] for i in range(k)], dtype=float)
-        hess = np.zeros((k, k))
-        for i in range(k):
-            for j in range(i, k):
-                hess[i, j] = hess[j, i] = stats[f"h{i}_{j}"]
-        step = np.linalg.solve(hess + 1e-9 * np.eye(k), grad)
-        coef = coef + step
-        # block 2: client intercepts, then block 3: month intercepts, each on fresh probabilities
-        new_u = cut_lineage(_update(scored(coef, u, v), group_a, "_ua", var_a))
-        su = new_u.agg(F.avg(F.col("_ua") ** 2 + 1.0 / (F.col("_h") + 1.0 / var_a)).alias("s")).first()["s"]
-        u = new_u.drop("_h")
-        new_v = cut_lineage(_update(scored(coef, u, v), group_b, "_vb", var_b))
-        sv = new_v.agg(F.avg(F.col("_vb") ** 2 + 1.0 / (F.col("_h") + 1.0 / var_b)).alias("s")).first()["s"]
-        v = new_v.drop("_h")
-        done = float(np.max(np.abs(step))) < tol and abs(su - var_a) < tol and abs(sv - var_b) < tol
-        var_a, var_b = max(float(su), MIN_VARIANCE), max(float(sv), MIN_VARIANCE)
-        if done:
+def _solve(batch: pd.DataFrame, xs: list[str], theta: np.ndarray, var_a: float):
+    """The design of a batch of entities, their intercepts, and each row's residual and weight."""
+    sizes = batch["y"].map(len).to_numpy()
+    entity = np.repeat(np.arange(len(batch)), sizes)
+    y = np.concatenate(batch["y"])
+    z = np.zeros((len(y), len(theta)))
+    z[:, 0] = 1
+    for i, x in enumerate(xs, 1):
+        z[:, i] = np.concatenate(batch[x])
+    z[np.arange(len(y)), len(xs) + 1 + np.concatenate(batch["b"])] = 1
+    fixed, u = z @ theta, np.zeros(len(batch))
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-np.clip(fixed + u[entity], -500, 500)))
+        w = p * (1 - p)
+        h = np.bincount(entity, w, len(batch)) + 1 / var_a
+        step = np.clip((np.bincount(entity, y - p, len(batch)) - u / var_a) / h, -2, 2)
+        if np.abs(step).max() < 1e-10:
             break
-    return MixedLogitFit(["intercept", *xs], [float(c) for c in coef], var_a, var_b, u, v)
+        u += step
+    return z, entity, u, h, y - p, w
+
+
+def fit_mixed_logit(rows: DataFrame, y: str, xs: Sequence[str], group_a: str, group_b: str, tol: float = 1e-5) -> MixedLogitFit:
+    """Fits until no estimate moves by more than ``tol``, relative to its size where that is above 1."""
+    spark, xs = rows.sparkSession, list(xs)
+    months = [r[0] for r in rows.select(group_b).distinct().orderBy(group_b).collect()]
+    place = F.array_position(F.array(*[F.lit(m) for m in months]), F.col(group_b)) - 1
+    row = F.struct(F.col(y).cast("double").alias("y"), place.alias("b"), *[F.col(x).cast("double").alias(x) for x in xs])
+    data = rows.groupBy(group_a).agg(F.collect_list(row).alias("r"))
+    data = cut_lineage(data.select(group_a, *[F.col(f"r.{c}").alias(c) for c in ("y", "b", *xs)]))
+    k, d = len(xs) + 1, len(xs) + 1 + len(months)
+
+    def equations(theta: np.ndarray, var_a: float) -> np.ndarray:
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros((d + 1, d + 1))
+            for batch in batches:
+                z, entity, u, h, residual, w = _solve(batch, xs, theta, var_a)
+                cross = np.zeros((len(batch), d))
+                np.add.at(cross, entity, z * w[:, None])
+                total[:d, :d] += z.T @ (z * w[:, None]) - cross.T @ (cross / h[:, None])
+                total[:d, d] += z.T @ residual
+                total[d, 0] += (u**2 + 1 / h).sum()
+                total[d, 1] += len(batch)
+            yield pd.DataFrame({"i": np.arange(total.size), "v": total.ravel()})
+
+        out = np.zeros((d + 1) ** 2)
+        for i, v in data.mapInPandas(sums, "i int, v double").groupBy("i").agg(F.sum("v")).collect():
+            out[i] = v
+        return out.reshape(d + 1, d + 1)
+
+    theta, var_a, var_b = np.zeros(d), 1.0, 1.0
+    for _ in range(MOST_ITERATIONS):
+        total = equations(theta, var_a)
+        penalty = np.r_[np.zeros(k), np.full(d - k, 1 / var_b)]
+        inverse = np.linalg.pinv(total[:d, :d] + np.diag(penalty), hermitian=True)
+        step = inverse @ (total[:d, d] - penalty * theta)
+        # a long step means the quadratic model does not hold that far
+        step *= min(1.0, 5 / max(np.abs(step).max(), 1e-300))
+        theta = theta + step
+        new_a = max(total[d, 0] / max(total[d, 1], 1), MIN_VARIANCE)
+        new_b = max(float(np.mean(theta[k:] ** 2 + np.diag(inverse)[k:])) if months else 0.0, MIN_VARIANCE)
+        moved = [*(np.abs(step) / np.maximum(1, np.abs(theta))), abs(new_a - var_a) / max(1, var_a), abs(new_b - var_b) / max(1, var_b)]
+        var_a, var_b = new_a, new_b
+        if max(moved) < tol:
+            break
+    else:
+        raise ArithmeticError(f"mixed model has not settled after {MOST_ITERATIONS} iterations")
+
+    def intercepts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({group_a: batch[group_a], "_ua": _solve(batch, xs, theta, var_a)[2]})
+
+    kinds = dict(rows.dtypes)
+    u = data.mapInPandas(intercepts, f"{group_a} {kinds[group_a]}, _ua double")
+    v = spark.createDataFrame(list(zip(months, theta[k:].tolist(), strict=True)), f"{group_b} {kinds[group_b]}, _vb double")
+    return MixedLogitFit(["intercept", *xs], theta[:k].tolist(), float(var_a), float(var_b), u, v)
 
 
 def intraclass(var_a: float, var_b: float) -> tuple[float, float]:

@@ -36,3 +36,12 @@ def test_kshape_job_laws(spark, sf001):
     same = series.join(out, "client_nr").groupBy(F.col("series").cast("string")).agg(
         F.countDistinct("cluster").alias("k"))
     assert same.where("k > 1").count() == 0
+
+
+def test_copies_share_a_cluster_and_are_near_its_centroid(spark):
+    from monthwise.ml.kshape import extract_shape
+    one = np.array([0.0] * 10 + [5.0] + [0.0] * 21)
+    x = (one - one.mean()) / one.std()
+    assert sbd(x, extract_shape(12 * np.outer(x, x), 12 * x)) < 1e-9
+    df = spark.createDataFrame([(i, x.tolist()) for i in range(12)], "id long, series array<double>")
+    assert fit_kshape(df, "id", "series").select("cluster").distinct().count() == 1

@@ -35,3 +35,10 @@ def test_mixed_logit_job_laws(spark, sf001):
     assert est["var_client"] >= 0 and est["var_month"] >= 0
     assert est["volume_debit_trx_scaled"] > 0 and est["volume_credit_trx_scaled"] < 0
     assert est["var_client"] > est["var_month"]
+
+
+def test_estimates_have_settled(spark, sf001):
+    rows = MJ.model_rows(spark, sf001).cache()
+    fits = [MX.fit_mixed_logit(rows, "credit_application", MJ.TERMS, "client_nr", "yearmonth", tol=tol) for tol in (1e-5, 1e-8)]
+    for name in ("coefficients", "var_a", "var_b"):
+        assert getattr(fits[0], name) == pytest.approx(getattr(fits[1], name), rel=1e-3, abs=1e-3)
