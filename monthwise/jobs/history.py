@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
 from monthwise.operators import windows as W
+from monthwise.runtime import fresh_path
 from monthwise.spec import CREDIT_PANEL
 
 MEASURES = list(CREDIT_PANEL.measures)
@@ -96,9 +97,11 @@ def last_n_per_entity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("rank_desc", F.col("rank_desc").cast("int"))
 
 
-def sort_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel ordered by client and month."""
-    return clean_credit_panel(spark, data_dir).orderBy("client_nr", "yearmonth")
+def sort_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The clean panel ordered by client and month, and stored that way: each client's rows are contiguous."""
+    path = fresh_path(spark, output_root, "sorted_panel")
+    clean_credit_panel(spark, data_dir).orderBy("client_nr", "yearmonth").write.parquet(path)
+    return spark.read.parquet(path).orderBy("client_nr", "yearmonth")
 
 
 def target_month_features(spark: SparkSession, data_dir: str, target_month: int = TARGET_MONTH) -> DataFrame:

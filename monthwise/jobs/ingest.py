@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
-from monthwise.runtime import fresh_path, read_table
+from monthwise.runtime import fresh_path, read_table, shared_folder
 from monthwise.sources import exports as X
 from monthwise.sources import warehouse as WH
 from monthwise.sources.panel import conform_schema
@@ -25,11 +25,14 @@ def _root(spark: SparkSession, output_root: str | None, name: str) -> str:
 
 def ingest_panel_snapshot(spark: SparkSession, data_dir: str, run_id: str = "manual",
                           output_root: str | None = None) -> DataFrame:
-    """Conform the delivered panel by position and type, check it, and snapshot it under run_id."""
-    root = _root(spark, output_root, "feature_store")
+    """Conform the delivered panel by position and type, check it, and snapshot it under run_id.
+
+    Snapshots share one folder; a rerun with the same run_id takes the place of its earlier one.
+    """
+    root = output_root or shared_folder(spark, "feature_store")
     conformed = conform_schema(read_table(spark, data_dir, "credit_loan"), CREDIT_PANEL)
-    path = WH.write_snapshot(conformed, root, run_id)
-    return spark.read.option("basePath", root).parquet(path).select(*PANEL_COLUMNS, "run_id")
+    WH.write_snapshot(conformed, root, run_id)
+    return WH.read_snapshots(spark, root).where(F.col("run_id") == run_id).select(*PANEL_COLUMNS, "run_id")
 
 
 def create_panel_table(spark: SparkSession, data_dir: str, table: str = "credit_panel",
@@ -45,15 +48,21 @@ def create_panel_table(spark: SparkSession, data_dir: str, table: str = "credit_
                             bucket_col="client_nr").select(*PANEL_COLUMNS)
 
 
-def validate_panel_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, extra and mistyped columns of the delivered panel against the declared twelve."""
-    return WH.validate_schema(spark, read_table(spark, data_dir, "credit_loan"))
+def validate_panel_schema(spark: SparkSession, data_dir: str, run_id: str = "manual",
+                          output_root: str | None = None) -> DataFrame:
+    """Missing, extra and mistyped columns of the delivered panel against the declared twelve.
+
+    The outcome is recorded for the run; training makes the same check and stops if it fails.
+    """
+    problems = WH.validate_schema(spark, read_table(spark, data_dir, "credit_loan"))
+    WH.record_validation(problems, output_root or shared_folder(spark, "validation_status"), run_id)
+    return problems
 
 
 def quarantine_invalid_panel(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rows failing the validity rules with the first failing reason; valid rows are written apart."""
     root = _root(spark, output_root, "validated")
-    raw = conform_schema(read_table(spark, data_dir, "credit_loan"), CREDIT_PANEL)
+    raw = conform_schema(read_table(spark, data_dir, "credit_loan"), CREDIT_PANEL, keep_nan=True)
     marked = WH.split_valid(raw)
     WH.write_validated(marked, f"{root}/valid", f"{root}/invalid")
     return spark.read.parquet(f"{root}/invalid").select(*PANEL_COLUMNS, "reason")
@@ -124,7 +133,7 @@ CREATE_PANEL_TABLE_SQL = _W + "\nSELECT * FROM clean"
 
 QUARANTINE_INVALID_PANEL_SQL = f"""
 SELECT * FROM (
-  SELECT {_COLS}, CASE WHEN lower(CRG::VARCHAR) LIKE '%nan%' THEN NULL ELSE CRG END AS CRG,
+  SELECT {_COLS}, CRG,
          CASE WHEN client_nr IS NULL THEN 'null_client'
               WHEN yearmonth IS NULL THEN 'null_month'
               WHEN yearmonth % 100 NOT BETWEEN 1 AND 12 OR yearmonth NOT BETWEEN 190001 AND 210012 THEN 'bad_month'

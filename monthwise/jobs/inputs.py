@@ -15,9 +15,9 @@ from monthwise.sources.panel import clean_panel, conform_schema
 from monthwise.spec import CREDIT_PANEL
 
 
-def delivered_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivered_panel(spark: SparkSession, data_dir: str, keep_nan: bool = False) -> DataFrame:
     """``credit_loan`` as delivered, names and types conformed, every row kept."""
-    return conform_schema(read_table(spark, data_dir, "credit_loan"), CREDIT_PANEL)
+    return conform_schema(read_table(spark, data_dir, "credit_loan"), CREDIT_PANEL, keep_nan)
 
 
 def clean_credit_panel(spark: SparkSession, data_dir: str) -> DataFrame:

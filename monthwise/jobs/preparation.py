@@ -11,6 +11,7 @@ from monthwise.ml.kshape import fit_kshape
 from monthwise.operators.knn import knn_impute as exact_knn_impute
 from monthwise.operators import prepare as PR
 from monthwise.operators.joins import nearest_join
+from monthwise.runtime import fresh_path
 from monthwise.spec import CREDIT_PANEL, FIRST_MONTH, LAST_MONTH
 
 KEY = ["client_nr", "yearmonth"]
@@ -38,10 +39,11 @@ def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return PR.fill_median(clean_credit_panel(spark, data_dir), VALUE_COLUMNS)
 
 
-def median_imputer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Medians learned on train rows (fixed entity split) fill nulls on both sides."""
+def median_imputer(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Medians learned on train rows (fixed entity split) fill nulls on both sides; the fitted model is saved."""
     panel = stand_in_split(clean_credit_panel(spark, data_dir)).select(*KEY, "split", *MEASURES)
     model = PR.ExactMedianImputer(inputCols=MEASURES).fit(panel.where(F.col("split") == "train"))
+    model.write().save(fresh_path(spark, output_root, "median_imputer"))
     return model.transform(panel).select(*KEY, "split", *MEASURES)
 
 

@@ -27,7 +27,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct clients, distinct client-months and repeated rows of the delivered panel."""
-    return P.distinct_profile(delivered_panel(spark, data_dir))
+    return P.distinct_profile(delivered_panel(spark, data_dir, keep_nan=True))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,15 +12,27 @@ from pyspark.sql import functions as F
 from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
 from monthwise.operators import sampling as SA
 from monthwise.operators.profile import ever_positive_expr
+from monthwise.runtime import fresh_path
+from monthwise.sources.warehouse import require_schema
+from monthwise.spec import CREDIT_PANEL
 
 KEY = ["client_nr", "yearmonth"]
 SEED = 42
 
 
-def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """Exactly ceil(0.2 n) clean-panel rows are test."""
-    panel = clean_credit_panel(spark, data_dir).select(*KEY)
-    return SA.exact_fraction_split(panel, KEY, 0.2, seed).select(*KEY, "split")
+def split_train_test(spark: SparkSession, data_dir: str, seed: int = SEED, output_root: str | None = None) -> DataFrame:
+    """Exactly ceil(0.2 n) clean-panel rows are test.
+
+    Both sets are stored with all panel columns, and stored again as validated once what was
+    written passes the schema check.
+    """
+    root = fresh_path(spark, output_root, "train_test")
+    SA.exact_fraction_split(clean_credit_panel(spark, data_dir), KEY, 0.2, seed).select(
+        *CREDIT_PANEL.column_names, "split").write.partitionBy("split").parquet(f"{root}/ingested")
+    stored = spark.read.parquet(f"{root}/ingested")
+    require_schema(stored.drop("split"))
+    stored.write.partitionBy("split").parquet(f"{root}/validated")
+    return spark.read.parquet(f"{root}/validated").select(*KEY, "split")
 
 
 def entity_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.runtime import read_table, work_path
+from monthwise.runtime import read_table, shared_folder
 from monthwise.sources import tracker as TR
 
 
@@ -14,11 +16,14 @@ def _normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_run_metrics(spark: SparkSession, data_dir: str, metrics_table: str | None = None) -> DataFrame:
-    """One value per run, model, dataset and metric with the run's tags; appended to the run metrics table."""
-    path = metrics_table or work_path(spark, "run_metrics")
-    _normalized(spark, data_dir).write.mode("append").partitionBy("run_id").parquet(path)
-    return spark.read.parquet(path).select(F.col("run_id").cast("long").alias("run_id"), "model_name", "dataset",
-                                           "metric", "value", "threshold", "commit")
+    """One value per run, model, dataset and metric with the run's tags.
+
+    The rows are appended to the run metrics table under a new load id and returned; earlier
+    loads stay in the table and out of the result.
+    """
+    path, load = metrics_table or shared_folder(spark, "run_metrics"), uuid.uuid4().hex
+    _normalized(spark, data_dir).withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(path)
+    return spark.read.parquet(f"{path}/load_id={load}")
 
 
 def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 def calendar_arrays(panel: DataFrame, measures: Sequence[str], months: Sequence[int], entity: str = "client_nr",
                     time: str = "yearmonth") -> DataFrame:
     """One row per entity; each measure becomes an array over ``months`` (absent month or null as 0)."""
-    rows = panel.where(F.col(time).isin(*months)).groupBy(entity).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(time), F.struct(*[F.col(m) for m in measures])))).alias("_m")
-    )
+    entry = F.struct(F.col(time), F.struct(*[F.col(m) for m in measures]))
+    # filtered inside the aggregate: an entity with no row in these months still has its row of zeros
+    rows = panel.groupBy(entity).agg(
+        F.map_from_entries(F.collect_list(F.when(F.col(time).isin(*months), entry))).alias("_m"))
     month_arr = F.array(*[F.lit(m) for m in months])
 
     def dense(measure: str) -> Column:

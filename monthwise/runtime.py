@@ -39,11 +39,32 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local") or "cluster" in spark.sparkContext.master:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="monthwise-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A folder that stays the same from session to session, below the configured checkpoint folder."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "monthwise", name])
+
+
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder in any store that Spark reads, or None if it does not exist."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(where) if system.exists(where) else None
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes of all files at or below ``path``."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(where).getLength()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path below the checkpoint folder, unique to this call."""
     root = checkpoint_root(spark)

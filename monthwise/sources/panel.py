@@ -20,10 +20,11 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast(T.DoubleType())).otherwise(c)
 
 
-def conform_schema(df: DataFrame, spec: PanelSpec = CREDIT_PANEL) -> DataFrame:
+def conform_schema(df: DataFrame, spec: PanelSpec = CREDIT_PANEL, keep_nan: bool = False) -> DataFrame:
     """Rename the first columns by position to the declared names and cast to the declared types.
 
-    Columns beyond the declared ones are dropped; a NaN in a double column becomes null.
+    Columns beyond the declared ones are dropped; a NaN in a double column becomes null
+    unless ``keep_nan`` is set.
     """
     names = spec.column_names
     if len(df.columns) < len(names):
@@ -31,7 +32,7 @@ def conform_schema(df: DataFrame, spec: PanelSpec = CREDIT_PANEL) -> DataFrame:
     cols = []
     for src, (name, dtype) in zip(df.columns[: len(names)], spec.columns):
         c = F.col(f"`{src}`").cast(dtype)
-        if isinstance(dtype, T.DoubleType):
+        if isinstance(dtype, T.DoubleType) and not keep_nan:
             c = nan_to_null(c)
         cols.append(c.alias(name))
     return df.select(*cols)
@@ -41,8 +42,9 @@ def clean_panel(df: DataFrame, spec: PanelSpec = CREDIT_PANEL) -> DataFrame:
     """One row per (entity, time): drop null keys, NaN grade as null, keep the greatest row per key.
 
     Exact repeats collapse; a key that still repeats keeps its greatest row comparing the
-    columns in declared order with nulls lowest (Spark's struct ordering).  The aggregate is
-    partial, so repeated reloads of a hot key are merged map-side before the shuffle.
+    columns in declared order with nulls lowest (Spark's struct ordering).  Rows
+    are dealt by entity first, so the aggregate and any window per entity that follows share
+    one shuffle and one sort.
     """
     key = [spec.entity, spec.time]
     rest = [c for c in spec.column_names if c not in key]
@@ -52,7 +54,7 @@ def clean_panel(df: DataFrame, spec: PanelSpec = CREDIT_PANEL) -> DataFrame:
             for c, t in spec.columns
         ]
     ).where(F.col(spec.entity).isNotNull() & F.col(spec.time).isNotNull())
-    best = typed.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
+    best = typed.repartition(spec.entity).groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in rest])).alias("_row"))
     return best.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest])
 
 
