@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +19,7 @@ def normalize_run_metrics(spark: SparkSession, data_dir: str, metrics_table: str
     The rows are appended to the run metrics table under a new load id and returned; earlier
     loads stay in the table and out of the result.
     """
-    path, load = metrics_table or shared_folder(spark, "run_metrics"), uuid.uuid4().hex
-    _normalized(spark, data_dir).withColumn("load_id", F.lit(load)).write.mode("append").partitionBy("load_id").parquet(path)
-    return spark.read.parquet(f"{path}/load_id={load}")
+    return TR.append_metrics(_normalized(spark, data_dir), metrics_table or shared_folder(spark, "run_metrics"))
 
 
 def acceptance_gate(spark: SparkSession, data_dir: str) -> DataFrame:

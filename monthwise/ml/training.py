@@ -69,8 +69,9 @@ def fit_decision_tree(inp: ModelInput, max_depth: int = 12, min_instances: int =
     return dt.fit(inp.train)
 
 
-def fit_random_forest(inp: ModelInput, trees: int = 300, max_depth: int = 8, seed: int = 42):
+def fit_random_forest(inp: ModelInput, trees: int = 300, max_depth: int = 8, min_instances: int = 1, seed: int = 42):
     rf = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, bootstrap=True, featureSubsetStrategy="sqrt",
+                                minInstancesPerNode=min_instances,
                                 weightCol="weight", seed=seed, maxMemoryInMB=1024)
     return rf.fit(inp.train)
 

@@ -4,12 +4,14 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from monthwise.jobs import features as FJ
 from monthwise.jobs import history as HJ
 from monthwise.jobs import ingest as IJ
+from monthwise.jobs import models as MJ
 from monthwise.jobs import preparation as PJ
 from monthwise.jobs import profiling as QJ
 from monthwise.jobs import reshape as SJ
@@ -120,3 +122,15 @@ def test_every_family_scores_a_new_panel_after_reload(spark, sf0001, scratch, fa
     scored = TP.score_panel(spark, new, f"{scratch}/winner")
     assert scored.count() == new.count()
     assert scored.where("probability between 0 and 1 and prediction = cast(probability > 0.4 as int)").count() == new.count()
+
+
+def test_grid_search_takes_a_family_and_logs_its_candidates(spark, sf0001, scratch):
+    grid = [{"max_depth": 1}, {"max_depth": 5, "min_instances": 5}, {"max_depth": 5, "min_instances": 5}]
+    rows = MJ.grid_search(spark, sf0001, "decision_tree", grid, 7, f"{scratch}/models", f"{scratch}/metrics").collect()
+    assert [r["candidate"] for r in rows] == [0, 1, 2] and rows[1]["mean_f1"] == rows[2]["mean_f1"] and not rows[2]["is_best"]
+    best, = [r for r in rows if r["is_best"]]
+    assert best["mean_f1"] == max(r["mean_f1"] for r in rows) and 0 <= best["mean_f1"] <= 1
+    assert spark.read.parquet(f"{scratch}/metrics").where("run_id = 7").count() == 3
+    saved, = Path(f"{scratch}/models").iterdir()
+    assert spark.read.parquet(f"{saved}/setting").first()["setting"] == best["setting"]
+    assert DecisionTreeClassificationModel.load(f"{saved}/model").depth <= 5
