@@ -4,7 +4,8 @@ A window with no ``partitionBy`` moves the whole table into one task.  Here a ru
 total over an ordering is computed in three steps:
 
 1. Cut the ordering into range buckets.  Edges come from ``percentile_approx`` per
-   group, so buckets are about equal in size whatever the value distribution.
+   group, so buckets are about equal in size whatever the value distribution, and their
+   number grows with the group's rows.
 2. Total each bucket (a small table: groups x buckets rows) and turn the totals into
    exclusive prefix offsets.
 3. Run the window within ``(group, bucket)`` partitions and add the bucket's offset,
@@ -23,10 +24,41 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: Rows of a group that one task orders, and the most buckets of a group for each shuffle partition of
+#: the session.  A group too large for both gets larger buckets; the results stay the same.
+BUCKET_ROWS = 20_000
+BUCKETS_PER_PARTITION = 4
+#: Edges are looked up in two steps: first among chunks of this many, then within one.
+CHUNK = 64
 _CONST = "_all"
 
 
+def with_range_bucket(df: DataFrame, group_cols: Sequence[str], order_col: str, name: str) -> DataFrame:
+    """``df`` with the range bucket of each row: an int that rises with ``order_col`` within a group.
+
+    Rows with equal values share a bucket.  What is broadcast is one row of edges per group.
+    """
+    if not group_cols:
+        return with_range_bucket(df.withColumn(_CONST, F.lit(0)), [_CONST], order_col, name).drop(_CONST)
+    most = BUCKETS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # as one SQL text, because a Column for each of thousands of numbers takes seconds to build
+    probs = ", ".join(f"{i / most}D" for i in range(1, most))
+    sketch = df.groupBy(*group_cols).agg(
+        F.expr(f"percentile_approx(`{order_col}`, array({probs}), {max(10_000, 4 * most)})").alias("_q"),
+        F.count(F.lit(1)).alias("_rows"))
+    # every step-th quantile is an edge
+    step = F.greatest(F.lit(1), F.floor(F.lit(most * BUCKET_ROWS) / F.col("_rows")))
+    edges = sketch.withColumn("_step", step).select(
+        *group_cols, F.filter("_q", lambda e, i: (i + 1) % F.col("_step") == 0).alias("_edges"))
+    starts = F.when(F.size("_edges") > 0, F.sequence(F.lit(1), F.size("_edges"), F.lit(CHUNK))).otherwise(
+        F.array().cast("array<int>"))
+    chunks = edges.select(*group_cols, F.transform(starts, lambda i: F.slice("_edges", i, CHUNK)).alias("_chunks"))
+    passed = F.size(F.filter("_chunks", lambda c: F.element_at(c, -1) < F.col(order_col)))
+    within = F.size(F.filter(F.get("_chunks", F.col("_passed")), lambda e: e < F.col(order_col)))
+    return df.join(F.broadcast(chunks), list(group_cols)).withColumn("_passed", passed).withColumn(
+        name, F.col("_passed") * CHUNK + F.coalesce(within, F.lit(0))).drop("_chunks", "_passed")
+
+
 def value_histogram(df: DataFrame, group_cols: Sequence[str], value_col: str, count_name: str = "n") -> DataFrame:
     """One row per group and distinct non-null value with its count (combined map-side)."""
     return (
@@ -42,7 +74,6 @@ def running_totals(
     order_col: str,
     sum_cols: Sequence[str],
     tiebreak: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
     suffix: str = "_cum",
 ) -> DataFrame:
     """Add ``{c}{suffix}``: the inclusive running sum of ``c`` in ``order_col`` order within groups.
@@ -55,13 +86,7 @@ def running_totals(
     if not groups:
         work = work.withColumn(_CONST, F.lit(0))
         groups = [_CONST]
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = work.groupBy(*groups).agg(
-        F.percentile_approx(F.col(order_col), probs, 10000).alias("_edges")
-    )
-    bucketed = work.join(F.broadcast(edges), groups).withColumn(
-        "_bucket", F.size(F.filter(F.col("_edges"), lambda e: e < F.col(order_col)))
-    ).drop("_edges")
+    bucketed = with_range_bucket(work, groups, order_col, "_bucket")
     totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(F.col(c)).alias(c) for c in sum_cols])
     prev = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -9,7 +9,8 @@ from monthwise.jobs import preparation as PJ
 from monthwise.jobs import splits as SJ
 from monthwise.jobs.inputs import clean_credit_panel
 from monthwise.operators import prepare as PR
-from monthwise.operators.joins import nearest_join
+from monthwise.operators import ranking
+from monthwise.operators.joins import full_outer_on_key, nearest_join
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -57,19 +58,29 @@ def test_nearest_join_ties_and_no_donors(spark):
     assert nearest_join(queries, empty, "q", "x", "donor", "v", ["g"]).count() == 0
 
 
-def test_nearest_join_matches_brute_force_over_many_buckets(spark):
+def test_nearest_join_matches_brute_force_over_many_buckets(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BUCKET_ROWS", 20)
     rng = np.random.default_rng(3)
     dv = rng.integers(0, 2000, 400).astype(float)
-    qv = rng.normal(1000, 700, 600).round(1)
+    qv = np.concatenate([rng.normal(1000, 700, 600).round(1), np.full(600, 777.5)])
     donors = spark.createDataFrame([(i, float(v)) for i, v in enumerate(dv)], "donor long, v double")
     queries = spark.createDataFrame([(i, float(v)) for i, v in enumerate(qv)], "q long, x double")
-    got = {r.q: r.donor for r in nearest_join(queries, donors, "q", "x", "donor", "v", buckets=32).collect()}
+    got = {r.q: r.donor for r in nearest_join(queries, donors, "q", "x", "donor", "v").collect()}
     for i, x in enumerate(qv):
         d = np.abs(dv - x)
         best = min(np.flatnonzero(d == d.min()))
         assert got[i] == best
 
 
+def test_full_outer_join_pairs_null_and_repeated_keys(spark):
+    left = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (None, 5, "c"), (2, None, "d")], "k int, m int, x string")
+    right = spark.createDataFrame([(1, 5, 1), (1, 5, 2), (None, 5, 3), (3, 5, 4), (3, 5, 4)], "k int, m int, y int")
+    got = full_outer_on_key(left, right, ["k", "m"]).select("k", "m", "x", "y").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([
+        (1, 5, "a", 1), (1, 5, "a", 2), (1, 5, "b", 1), (1, 5, "b", 2), (None, 5, "c", 3), (2, None, "d", None),
+        (3, 5, None, 4), (3, 5, None, 4)], key=str)
+
+
 def test_split_sizes_and_determinism(spark, sf001):
     a = SJ.split_train_test(spark, sf001)
     n = a.count()

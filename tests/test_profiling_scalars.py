@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from monthwise.functions import scalars as S
 from monthwise.jobs import profiling as P
 from monthwise.jobs import scalar_features as SF
+from monthwise.operators import ranking
 from monthwise.operators.ranking import exact_quantiles
 from tests.oracle import assert_same, duck
 
@@ -62,6 +63,19 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[(g, p)] == pytest.approx(np.quantile(sub, p), rel=1e-12, abs=1e-9)
 
 
+def test_more_rows_get_more_buckets_with_the_same_totals(spark, monkeypatch):
+    df = spark.range(30_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("h"), F.lit(1).alias("n"))
+    df = df.where("g < 2 or h % 10 = 0").withColumn("g", F.least("g", F.lit(2)))
+    assert ranking.with_range_bucket(df, ["g"], "h", "b").select("g", "b").distinct().count() == 3
+    few = ranking.running_totals(df, ["g"], "h", ["n"])
+    few = {tuple(r) for r in few.collect()}
+    monkeypatch.setattr(ranking, "BUCKET_ROWS", 500)
+    sizes = ranking.with_range_bucket(df, ["g"], "h", "b").groupBy("g", "b").count().collect()
+    assert sum(r["g"] == 0 for r in sizes) >= 20 and sum(r["g"] == 2 for r in sizes) <= 3
+    assert max(r["count"] for r in sizes) < 600
+    assert {tuple(r) for r in ranking.running_totals(df, ["g"], "h", ["n"]).collect()} == few
+
+
 def test_quantile_small_example(spark):
     df = spark.createDataFrame([(10.0,), (20.0,), (40.0,), (70.0,), (None,)], "v double")
     got = {r.p: r.value for r in exact_quantiles(df, [], "v", [0.5, 0.99]).collect()}
