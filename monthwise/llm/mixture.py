@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from monthwise.llm.storage import numbered, stored, unused_name
+from monthwise.llm.storage import numbered, place_in_files, stored, unused_name
 from monthwise.llm.words import word_count, word_slice
 from monthwise.runtime import read_table
 
@@ -125,10 +125,10 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sources weigh 5, 2 and 1 in turn.  Columns: doc_id, size (words; 0 for a null text),
     source_size, target (its source's words in the mix), taken (repeats counted; at most three
-    times the size).  Reruns over the same table agree.
+    times the size).  Reruns over the same files agree, whatever the number of executors.
     """
     docs = read_table(spark, data_dir, "documents")
-    held = numbered(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes", "row")
+    held = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place_in_files(docs).alias("row")), "sizes")
     rows, sources = _sized(held, "source", F.col("size"), "row")
     taken = mixed_pieces(rows, sources, "row").groupBy("row").agg(F.sum("words").alias("taken"))
     known = held.withColumnRenamed("source", "of").join(sources, F.col("of").eqNullSafe(F.col("source")))

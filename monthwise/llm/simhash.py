@@ -20,6 +20,8 @@ RADIUS = 2
 HASH_SEED = 42
 #: Fingerprints in a tile; two tiles are compared at a time, so this bounds a task's memory.
 TILE = 512
+#: Tiles of equal population counts that a group of the tile join holds, so that frequent counts are split.
+BAND = 16
 #: The population count of a fingerprint is taken for each of its four 16-bit quarters.
 QUARTERS = 4
 
@@ -58,6 +60,7 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     Fingerprints are laid out in tiles of equal population counts.  Two fingerprints that
     differ in r bits have quarter counts that differ by at most r in sum, so a tile is only
     compared with tiles that near; within a pair of tiles every pair is compared exactly.
+    Tiles of the same counts are met in bands, so no task has all of them.
     Of the links found there, a spanning forest is returned: it joins the same fingerprints
     with fewer rows than there are fingerprints in the two tiles.
     """
@@ -76,7 +79,11 @@ def close_pairs(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     left = (tiles.select(F.col("counts").alias("at"), F.col("part").alias("left_part"), F.col("prints").alias("left"),
                          near.alias("step"))
             .select(F.zip_with("at", "step", lambda x, y: x + y).alias("counts"), "at", "left_part", "left"))
-    pairs = (left.repartition(n, "counts").join(tiles.repartition(n, "counts"), "counts")
+    # one small row per existing combination of counts; tiles sent to any other stop here
+    bands = tiles.groupBy("counts").agg(F.sequence(F.lit(0).cast("long"), F.floor(F.max("part") / BAND)).alias("bands"))
+    left = left.join(F.broadcast(bands), "counts").withColumn("band", F.explode("bands")).drop("bands")
+    right = tiles.withColumn("band", F.floor(F.col("part") / BAND))
+    pairs = (left.repartition(n, "counts", "band").join(right.repartition(n, "counts", "band"), ["counts", "band"])
              .where((F.col("at") != F.col("counts")) | (F.col("left_part") <= F.col("part")))
              .select("left", F.col("prints").alias("right")))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from monthwise.runtime import work_path
@@ -20,6 +20,15 @@ def numbered(df: DataFrame, name: str, row_col: str) -> DataFrame:
     return stored(df.withColumn(row_col, F.monotonically_increasing_id()), name)
 
 
+def place_in_files(table: DataFrame) -> Column:
+    """The file and row that each row of a table read from Parquet comes from.
+
+    Unlike a number given while reading, this stays the same however the files are split into tasks.
+    """
+    place = table.metadataColumn("_metadata")
+    return F.struct(place["file_path"].alias("file"), place["row_index"].alias("row"))
+
+
 def unused_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name in any case."""
     taken = {c.lower() for c in df.columns}

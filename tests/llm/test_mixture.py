@@ -56,7 +56,11 @@ def docs(spark):
 def test_every_source_meets_its_target(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     rows = mixture_of_documents(spark, scratch).collect()
-    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, mixture_of_documents(spark, scratch).collect()), key=str)
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5_000)  # the same files read by more tasks
+    again = mixture_of_documents(spark, scratch).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, rows), key=str) == sorted(map(tuple, again), key=str)
     assert len(rows) == 306 and all(0 <= r["taken"] <= 3 * r["size"] for r in rows)
     by_target = defaultdict(int)
     for r in rows:

@@ -3,6 +3,7 @@ import random
 import xxhash
 from pyspark.sql import functions as F
 
+from monthwise.llm import simhash
 from monthwise.llm.components import connected_components
 from monthwise.llm.simhash import close_pairs, fingerprint, near_duplicate_documents, near_duplicates, one_of_each
 
@@ -52,6 +53,17 @@ def test_links_equal_a_comparison_of_all_pairs(spark):
     assert got == components(prints)
 
 
+def test_many_tiles_of_equal_counts_meet_in_bands(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 4)
+    monkeypatch.setattr(simhash, "BAND", 2)
+    rng = random.Random(5)
+    prints = {i: sum(1 << b for b in rng.sample(range(16), 3)) | 1 << rng.randrange(16, 26) for i in range(250)}
+    rows = spark.createDataFrame(list(prints.items()), "id long, fingerprint long")
+    for radius in (1, 2):
+        got = {r["id"]: r["component_id"] for r in near_duplicates(rows, "id", radius).collect()}
+        assert got == components(prints, radius)
+
+
 def test_a_group_of_near_copies_is_not_expanded_into_pairs(spark):
     rows = [(sum(1 << b for b in range(9) if i >> b & 1),) for i in range(512)]
     links = close_pairs(spark.createDataFrame(rows, "f long"), radius=9)
