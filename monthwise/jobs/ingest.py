@@ -94,6 +94,36 @@ def merge_panel_sources(spark: SparkSession, data_dir: str, output_root: str | N
     return spark.read.parquet(root).select(*PANEL_COLUMNS)
 
 
+def reconcile_panel_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Client-months on which the warehouse panel and the two exports disagree.
+
+    A row says which tables hold the client-month and names the panel columns whose value differs
+    from that of the export with the same column.  Where an export repeats a key, the greatest
+    value of each column counts; a null differs from a value.
+    """
+    key, columns = ["client_nr", "yearmonth"], CREDIT_PANEL.value_columns
+    tables = {
+        "in_panel": clean_credit_panel(spark, data_dir),
+        "in_applications": X.typed_export(read_table(spark, data_dir, "credit_applications"), X.APPLICATIONS_SCHEMA),
+        "in_activity": X.typed_export(read_table(spark, data_dir, "customer_months"), X.ACTIVITY_SCHEMA),
+    }
+    exported = {c: name for name, table in tables.items() if name != "in_panel" for c in columns if c in table.columns}
+    rows = None
+    for name, table in tables.items():
+        side = "panel" if name == "in_panel" else "export"
+        part = table.dropna(subset=key).select(
+            *key, F.lit(True).alias(name), *[F.col(c).alias(f"{side}_{c}") for c in columns if c in table.columns])
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    merged = rows.groupBy(*key).agg(*[F.max(c).alias(c) for c in rows.columns if c not in key])
+    merged = merged.fillna(False, subset=list(tables))
+    differing = F.array_compact(F.array(*[
+        F.when(F.col("in_panel") & F.col(exported[c]) & ~F.col(f"panel_{c}").eqNullSafe(F.col(f"export_{c}")), F.lit(c))
+        for c in columns]))
+    everywhere = F.col("in_panel") & F.col("in_applications") & F.col("in_activity")
+    return merged.select(*key, *tables, differing.alias("differing_columns")).where(
+        ~everywhere | (F.size("differing_columns") > 0))
+
+
 def entity_semi_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All clean-panel rows of clients with an application in the application export."""
     appliers = read_table(spark, data_dir, "credit_applications").where(F.col("credit_application") == 1).select(
@@ -187,3 +217,24 @@ SELECT coalesce(d.column_name, a.column_name) AS column_name,
        d.expected_type, a.actual_type
 FROM declared d FULL OUTER JOIN actual a ON lower(trim(d.column_name)) = lower(trim(a.column_name))
 WHERE d.column_name IS NULL OR a.column_name IS NULL OR d.expected_type <> a.actual_type"""
+
+_APPLICATION_COLUMNS = ["credit_application", "nr_credit_applications"]
+_ACTIVITY_COLUMNS = list(CREDIT_PANEL.measures)
+
+RECONCILE_PANEL_SOURCES_SQL = "WITH " + CLEAN_PANEL_SQL + f""",
+a AS (SELECT client_nr, yearmonth, {', '.join(f'max({c}) AS {c}' for c in _APPLICATION_COLUMNS)}
+      FROM credit_applications WHERE client_nr IS NOT NULL AND yearmonth IS NOT NULL GROUP BY ALL),
+b AS (SELECT client_nr, yearmonth,
+             {', '.join(f"max({c}) FILTER (WHERE NOT isnan({c}::DOUBLE)) AS {c}" for c in _ACTIVITY_COLUMNS)}
+      FROM customer_months WHERE client_nr IS NOT NULL AND yearmonth IS NOT NULL GROUP BY ALL),
+k AS (SELECT client_nr, yearmonth FROM clean UNION SELECT client_nr, yearmonth FROM a
+      UNION SELECT client_nr, yearmonth FROM b),
+j AS (SELECT k.client_nr, k.yearmonth, clean.client_nr IS NOT NULL AS in_panel, a.client_nr IS NOT NULL AS in_applications,
+             b.client_nr IS NOT NULL AS in_activity,
+             list_filter([""" + ", ".join(
+    f"CASE WHEN clean.client_nr IS NOT NULL AND {t}.client_nr IS NOT NULL AND clean.{c} IS DISTINCT FROM {t}.{c} THEN '{c}' END"
+    for t, names in (("a", _APPLICATION_COLUMNS), ("b", _ACTIVITY_COLUMNS)) for c in names) + """],
+                         lambda x: x IS NOT NULL) AS differing_columns
+      FROM k LEFT JOIN clean USING (client_nr, yearmonth) LEFT JOIN a USING (client_nr, yearmonth)
+           LEFT JOIN b USING (client_nr, yearmonth))
+SELECT * FROM j WHERE NOT (in_panel AND in_applications AND in_activity) OR len(differing_columns) > 0"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel
+from monthwise.jobs.inputs import CLEAN_PANEL_SQL, clean_credit_panel, stand_in_split
 from monthwise.jobs.preparation import calendar_months
 from monthwise.operators import reshape as RS
+from monthwise.operators.prepare import attach_row, column_quantile_row
 from monthwise.runtime import fresh_path
 from monthwise.spec import CREDIT_PANEL
 
@@ -80,6 +81,23 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.col("credit_application").cast("double").alias("label"))
 
 
+def stored_training_matrix(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The imputed model input of all labelled rows, stored apart for training and test clients.
+
+    Nulls take the column's median over the training rows; a column without any value there stays
+    null.  The medians are stored beside the matrices, to fill rows that are scored later.
+    """
+    root = fresh_path(spark, output_root, "training_matrix")
+    rows = stand_in_split(clean_credit_panel(spark, data_dir)).where(F.col("credit_application").isNotNull())
+    column_quantile_row(rows.where("split = 'train'"), SEQUENCE_FEATURES, 0.5, "median_").write.parquet(f"{root}/medians")
+    filled = attach_row(rows, spark.read.parquet(f"{root}/medians")).select(
+        "client_nr", "yearmonth", "split",
+        F.array(*[F.coalesce(F.col(c).cast("double"), f"median_{c}") for c in SEQUENCE_FEATURES]).alias("features"),
+        F.col("credit_application").cast("double").alias("label"))
+    filled.write.partitionBy("split").parquet(f"{root}/matrix")
+    return spark.read.parquet(f"{root}/matrix").select(*filled.columns)
+
+
 # ---------------------------------------------------------------- DuckDB checks
 
 _W = "WITH " + CLEAN_PANEL_SQL
@@ -124,3 +142,12 @@ WHERE rd <= 32"""
 ASSEMBLE_FEATURES_SQL = _W + "\nSELECT client_nr, yearmonth, [" + ", ".join(
     f"coalesce({c}::DOUBLE, 'NaN'::DOUBLE)" for c in SEQUENCE_FEATURES) + \
     "] AS features, credit_application::DOUBLE AS label FROM clean WHERE credit_application IS NOT NULL"
+
+STORED_TRAINING_MATRIX_SQL = _W + """,
+r AS (SELECT *, CASE WHEN client_nr % 5 = 0 THEN 'test' ELSE 'train' END AS split
+      FROM clean WHERE credit_application IS NOT NULL),
+m AS (SELECT """ + ", ".join(f"quantile_cont({c}::DOUBLE, 0.5) AS {c}" for c in SEQUENCE_FEATURES) + """
+      FROM r WHERE split = 'train')
+SELECT r.client_nr, r.yearmonth, r.split, [""" + ", ".join(
+    f"coalesce(r.{c}::DOUBLE, m.{c})" for c in SEQUENCE_FEATURES) + \
+    "] AS features, r.credit_application::DOUBLE AS label FROM r, m"
