@@ -15,7 +15,7 @@ from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param.shared import HasInputCols, HasOutputCols, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.scalars import cap_above
@@ -37,12 +37,9 @@ def column_quantile_row(df: DataFrame, columns: Sequence[str], p: float, prefix:
     return q.agg(*[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"{prefix}{c}") for c in columns])
 
 
-def cap_upper_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.99, fit_rows: str | None = None) -> DataFrame:
-    """Replace each value by min(value, its column's q-quantile), as double; nulls stay null.
-
-    With ``fit_rows`` (a boolean column) the quantiles come from those rows only.
-    """
-    caps = column_quantile_row(df.where(F.col(fit_rows)) if fit_rows else df, columns, q, "_cap_")
+def cap_upper_quantile(df: DataFrame, columns: Sequence[str], q: float = 0.99) -> DataFrame:
+    """Replace each value by min(value, its column's q-quantile), as double; nulls stay null."""
+    caps = column_quantile_row(df, columns, q, "_cap_")
     joined = attach_row(df, caps)
     return joined.select(
         *[cap_above(c, F.col(f"_cap_{c}")).alias(c) if c in columns else F.col(c) for c in df.columns]
@@ -156,23 +153,20 @@ def znorm_array(arr_col: str):
 
 
 def impute_from_nearest_entity(panel: DataFrame, spec: PanelSpec = CREDIT_PANEL, volume: str = "volume_debit_trx",
-                               name: str = "CRG_imputed", donor_rows: str | None = None) -> DataFrame:
+                               name: str = "CRG_imputed") -> DataFrame:
     """Entities with no grade at all take the median grade of the entity with the nearest median volume.
 
     Donors are entities with a known grade; their medians use graded rows only.  A recipient's
-    volume is its median over all rows.  Partly graded entities keep their own values.  With
-    ``donor_rows`` (a boolean column) only entities whose rows are all marked can donate.
+    volume is its median over all rows.  Partly graded entities keep their own values.
     """
     grade = spec.grade
-    fit = F.col(donor_rows) if donor_rows else F.lit(True)
     per_entity = panel.groupBy(spec.entity).agg(
-        F.bool_and(fit).alias("_fit"),
         F.count(F.col(grade)).alias("_known"),
         F.median(F.col(volume)).alias("_vol_all"),
         F.median(F.when(F.col(grade).isNotNull(), F.col(volume))).alias("_vol_graded"),
         F.median(F.col(grade)).alias("_grade_median"),
     )
-    donors = per_entity.where((F.col("_known") > 0) & F.col("_fit")).select(
+    donors = per_entity.where(F.col("_known") > 0).select(
         F.col(spec.entity).alias("donor"), F.col("_vol_graded").alias("donor_volume"), "_grade_median")
     recipients = per_entity.where(F.col("_known") == 0).select(spec.entity, F.col("_vol_all").alias("volume"))
     matched = nearest_join(recipients, donors, spec.entity, "volume", "donor", "donor_volume",
@@ -181,3 +175,22 @@ def impute_from_nearest_entity(panel: DataFrame, spec: PanelSpec = CREDIT_PANEL,
     out = panel.join(fills, spec.entity, "left")
     return out.withColumn(name, F.coalesce(F.col(grade), F.col("_fill"))).drop("_fill")
 
+
+def grade_donors(panel: DataFrame, spec: PanelSpec = CREDIT_PANEL, volume: str = "volume_debit_trx") -> DataFrame:
+    """``(donor, donor_volume, donor_grade)``: the medians of every entity with a grade, over its graded rows."""
+    return panel.where(F.col(spec.grade).isNotNull()).groupBy(F.col(spec.entity).alias("donor")).agg(
+        F.median(volume).alias("donor_volume"), F.median(spec.grade).alias("donor_grade"))
+
+
+def impute_rows_from_donors(panel: DataFrame, donors: DataFrame, spec: PanelSpec = CREDIT_PANEL,
+                            volume: str = "volume_debit_trx") -> DataFrame:
+    """Rows of entities that had no grade so far take that of the donor nearest to the row's own volume.
+
+    Unlike ``impute_from_nearest_entity`` this reads no later row of the entity.
+    """
+    so_far = Window.partitionBy(spec.entity).orderBy(spec.time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = panel.withColumn("_asked", F.when(F.count(spec.grade).over(so_far) == 0, F.col(volume).cast("double")))
+    asked = rows.where(F.col("_asked").isNotNull()).select("_asked", F.col("_asked").alias("_volume")).distinct()
+    found = nearest_join(asked, donors, "_asked", "_volume", "donor", "donor_volume", payload=["donor_grade"]).select("_asked", "donor_grade")
+    return rows.join(found, "_asked", "left").select(
+        *[F.coalesce(F.col(c), F.col("donor_grade")).alias(c) if c == spec.grade else F.col(c) for c in panel.columns])

@@ -24,6 +24,7 @@ from monthwise.ml import boosting as B
 from monthwise.ml import training as TR
 from monthwise.operators.prepare import MedianImputerModel
 from monthwise.plans import training as TP
+from monthwise.plans.features import build_feature_table
 from monthwise.sources.requests import receipt_month
 from monthwise.spec import CREDIT_PANEL
 
@@ -106,10 +107,17 @@ def test_first_month_reaches_the_last_step(spark):
     assert last[0] != last[1]
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sf0001):
+    """What the features of every second client are made with."""
+    values = {}
+    build_feature_table(clean_credit_panel(spark, sf0001).withColumn("_fit", F.col("client_nr") % 2 == 0), causal=True, fit_rows="_fit", fitted=values)
+    return values
+
+
 @pytest.mark.parametrize("family", list(TP.LOADERS))
-def test_every_family_scores_a_new_panel_after_reload(spark, sf0001, scratch, family):
+def test_every_family_scores_a_new_panel_after_reload(spark, sf0001, scratch, fitted, family):
     panel = clean_credit_panel(spark, sf0001).cache()
-    marked = panel.withColumn("_fit", F.col("client_nr") % 2 == 0)
     columns = ["total_nr_trx", "min_balance", "CRG"]
     train = TR.prepare_input(panel, panel, columns, "credit_application", ["client_nr", "yearmonth"])
     model = {
@@ -117,7 +125,7 @@ def test_every_family_scores_a_new_panel_after_reload(spark, sf0001, scratch, fa
         "gradient_boosting": lambda: TR.fit_gradient_boosting(train, 2, depth=2), "adaboost": lambda: TR.fit_adaboost(train, 2),
         "easy_ensemble": lambda: B.fit_easy_ensemble(train.train, ["client_nr", "yearmonth"], members=2, rounds=2),
     }[family]()
-    TP.save_winner(marked, f"{scratch}/winner", family, model, 0.4, columns)
+    TP.save_winner(spark, fitted, f"{scratch}/winner", family, model, 0.4, columns)
     new = panel.where("client_nr % 3 = 0")
     scored = TP.score_panel(spark, new, f"{scratch}/winner")
     assert scored.count() == new.count()
