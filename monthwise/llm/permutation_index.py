@@ -16,7 +16,8 @@ PIVOTS = 256
 #: Nearest pivots under which a vector is posted, and those whose lists a query reads.
 POSTED = 64
 READ = 32
-#: Share of a block, best footrule distance first, whose inner products are computed.
+#: Share of a block, best footrule distance first, whose inner products are computed at once.  The
+#: rows ranked grow by half at a time until the new ones bring nothing into the best.
 RERANKED = 0.25
 
 
@@ -43,12 +44,26 @@ class PivotFiles:
         for place, pivot in enumerate(order):
             span = slice(self.starts[pivot], self.starts[pivot + 1])
             distance[self.rows[span]] += np.abs(self.places[span] - place) - self.posted
-        wanted = min(len(distance), max(10 * k, int(RERANKED * len(distance)) + 1))
-        rows = np.argpartition(distance, wanted - 1)[:wanted]
-        rows = rows[self.ids[rows] != own]
-        scores = self.values[rows] @ query
-        keep = best(scores, self.ids[rows], k)
-        return rows[keep], scores[keep]
+        nearest = np.sort(distance)
+        rows, scores = np.empty(0, np.int64), np.empty(0)
+        done, wanted = np.iinfo(np.int32).min, max(10 * k, int(RERANKED * len(distance)) + 1)
+        while done < nearest[-1]:
+            # rows of equal distance are ranked together, so that none is left out by chance
+            reach = nearest[min(wanted, len(nearest)) - 1]
+            new = np.flatnonzero((distance > done) & (distance <= reach) & (self.ids != own))
+            met = len(rows)
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, products(self.values[new], query)])
+            keep = best(scores, self.ids[rows], k)
+            rows, scores = rows[keep], scores[keep]
+            if met == k and (keep < met).all():
+                break
+            done, wanted = reach, np.searchsorted(nearest, reach, "right") * 3 // 2 + 1
+        return rows, scores
+
+
+def products(values: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products that are equal for equal rows, which a matrix product does not promise."""
+    return np.einsum("ij,j->i", values, query)
 
 
 def lifted(values: np.ndarray, longest: float) -> np.ndarray:
@@ -77,12 +92,12 @@ def permutation_search(pivots: dict[int, np.ndarray], longest: float, k: int):
 def near_vectors(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> DataFrame:
     """The ``k`` largest inner products found for each of ``queries(id, v)`` among ``candidates(id, v)``.
 
-    Every candidate is indexed.  The pivots are the ``PIVOTS`` candidates with the smallest
-    hash of their id.  Scores are exact; a query never meets the row of its own id.
+    Every candidate is indexed.  The pivots are the ``PIVOTS`` differing vectors with the smallest
+    hash of their first id.  Scores are exact; a query never meets the row of its own id.
     """
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
     longest = candidates.agg(F.max(length)).first()[0] or 1.0
-    drawn = candidates.orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
+    drawn = candidates.groupBy("v").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     by_length: dict[int, list] = {}
     for row in drawn:
         by_length.setdefault(len(row["v"]), []).append(row["v"])

@@ -96,3 +96,25 @@ def test_permutation_index_recalls_nine_in_ten(spark, lengths):
         scores[q] = -np.inf
         hits += len({i for i, _ in got} & set(np.argsort(-scores)[:20].tolist()))
     assert len(found) == 60 and hits >= 0.9 * 20 * 60
+
+
+def recall(spark, values, asked):
+    """Share of the true best 20, ties to the smaller id, that are found for the rows ``asked``."""
+    rows = table(spark, {i: v.tolist() for i, v in enumerate(values)}).cache()
+    found = by_query(near_vectors(rows.where(F.col("id").isin(asked)), rows, 20))
+    hits = 0
+    for q in asked:
+        scores = (values * values[q]).sum(1)
+        scores[q] = -np.inf
+        hits += len({i for i, _ in found[q]} & set(np.lexsort((np.arange(len(values)), -scores))[:20].tolist()))
+    return hits / (20 * len(asked))
+
+
+def test_large_groups_of_copies_cost_no_recall(spark):
+    rng = np.random.default_rng(6)
+    values = rng.normal(size=(6000, 64))
+    values[::3] = values[0]
+    values[1::3] = values[1] + 0.001 * rng.normal(size=(2000, 64))
+    values /= np.linalg.norm(values, axis=1)[:, None]
+    for first in range(3):
+        assert recall(spark, values, list(range(first, 6000, 150))) >= 0.9
