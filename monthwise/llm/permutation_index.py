@@ -19,20 +19,28 @@ READ = 32
 #: Share of a block, best footrule distance first, whose inner products are computed at once.  The
 #: rows ranked grow by half at a time until the new ones bring nothing into the best.
 RERANKED = 0.25
+#: Share of a block, longest vectors first, whose inner products are always computed.
+LONG = 1 / 64
 
 
 class PivotFiles:
     """Inverted files of a block: for each pivot, the rows near it and the place it takes in their order.
 
     The largest inner product with vectors of unequal length is the smallest angle once each
-    vector gets a further component that brings it to the length ``longest``.
+    vector gets a further component that brings it to one common length.  That is the length of
+    the longest vector but for a few, which every query is compared with; so some vectors of
+    extreme length do not make all others look alike.
     """
 
-    def __init__(self, ids: np.ndarray, values: np.ndarray, pivots: np.ndarray, longest: float):
+    def __init__(self, ids: np.ndarray, values: np.ndarray, pivots: np.ndarray):
         self.ids, self.values = ids, values
-        self.pivots = lifted(pivots, longest)
+        lengths = np.linalg.norm(values, axis=1)
+        by_length = np.argsort(lengths, kind="stable")
+        usual = len(values) - int(LONG * len(values)) - 1
+        self.long, common = by_length[usual:], lengths[by_length[max(usual - 1, 0)]]
+        self.pivots = shortened(pivots, common)
         self.posted = min(POSTED, len(pivots))
-        near = nearest_pivots(lifted(values, longest), self.pivots, self.posted)
+        near = nearest_pivots(shortened(values, common), self.pivots, self.posted, common)
         by_pivot = np.argsort(near, axis=None, kind="stable")
         self.rows, self.places = by_pivot // self.posted, (by_pivot % self.posted).astype(np.int32)
         self.starts = np.searchsorted(near.ravel()[by_pivot], np.arange(len(pivots) + 1))
@@ -44,9 +52,10 @@ class PivotFiles:
         for place, pivot in enumerate(order):
             span = slice(self.starts[pivot], self.starts[pivot + 1])
             distance[self.rows[span]] += np.abs(self.places[span] - place) - self.posted
+        distance[self.long] = -self.posted * (len(order) + 1)
         nearest = np.sort(distance)
         rows, scores = np.empty(0, np.int64), np.empty(0)
-        done, wanted = np.iinfo(np.int32).min, max(10 * k, int(RERANKED * len(distance)) + 1)
+        done, wanted = np.iinfo(np.int32).min, len(self.long) + max(10 * k, int(RERANKED * len(distance)) + 1)
         while done < nearest[-1]:
             # rows of equal distance are ranked together, so that none is left out by chance
             reach = nearest[min(wanted, len(nearest)) - 1]
@@ -66,22 +75,33 @@ def products(values: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.einsum("ij,j->i", values, query)
 
 
-def lifted(values: np.ndarray, longest: float) -> np.ndarray:
-    rest = np.sqrt(np.maximum(0, 1 - ((values / longest) ** 2).sum(1)))
-    return np.column_stack([values / longest, rest])
+def shortened(values: np.ndarray, most: float) -> np.ndarray:
+    """``values`` with those longer than ``most`` brought to that length."""
+    lengths = np.linalg.norm(values, axis=1)
+    return values * (most / np.maximum(lengths, most or 1.0))[:, None]
 
 
-def nearest_pivots(values: np.ndarray, pivots: np.ndarray, n: int) -> np.ndarray:
-    return np.argsort(-(values @ pivots.T), axis=1, kind="stable")[:, :n]
+def nearest_pivots(values: np.ndarray, pivots: np.ndarray, n: int, common: float | None = None) -> np.ndarray:
+    """The ``n`` pivots of the largest inner product with each row, best first.
+
+    With ``common``, rows and pivots have a further component that brings them to this length.
+    Its product is sqrt(common^2 - |v|^2) sqrt(common^2 - |p|^2); the part that is the same for all
+    pivots is left out, as next to it the differences of short vectors would be rounded away.
+    """
+    closeness = values @ pivots.T
+    if common:
+        squares = [(x**2).sum(1) for x in (values, pivots)]
+        rest, pivot_rest = (np.sqrt(np.maximum(0, common**2 - x)) for x in squares)
+        closeness -= np.outer(rest, squares[1] / (common + pivot_rest))
+    return np.argsort(-closeness, axis=1, kind="stable")[:, :n]
 
 
-def permutation_search(pivots: dict[int, np.ndarray], longest: float, k: int):
+def permutation_search(pivots: dict[int, np.ndarray], k: int):
     def search_block(ids, values, asked_ids, asked):
         # a vector length that no pivot has is rare: its blocks are compared in full
         own = pivots.get(values.shape[1], values)
-        files = PivotFiles(ids, values, own, longest)
-        flat = np.column_stack([asked, np.zeros(len(asked))])
-        orders = nearest_pivots(flat, files.pivots, min(READ, files.posted))
+        files = PivotFiles(ids, values, own)
+        orders = nearest_pivots(asked, files.pivots, min(READ, files.posted))
         found = [files.top(*x, k) for x in zip(asked, orders, asked_ids, strict=True)]
         return (np.repeat(np.arange(len(found)), [len(r) for r, _ in found]), np.concatenate([r for r, _ in found]),
                 np.concatenate([s for _, s in found]))
@@ -95,14 +115,12 @@ def near_vectors(queries: DataFrame, candidates: DataFrame, k: int = TOP) -> Dat
     Every candidate is indexed.  The pivots are the ``PIVOTS`` differing vectors with the smallest
     hash of their first id.  Scores are exact; a query never meets the row of its own id.
     """
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    longest = candidates.agg(F.max(length)).first()[0] or 1.0
     drawn = candidates.groupBy("v").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id"), "id").limit(PIVOTS).collect()
     by_length: dict[int, list] = {}
     for row in drawn:
         by_length.setdefault(len(row["v"]), []).append(row["v"])
     pivots = {dim: np.array(rows) for dim, rows in by_length.items()}
-    return search(queries, candidates, k, lambda: permutation_search(pivots, longest, k), "double")
+    return search(queries, candidates, k, lambda: permutation_search(pivots, k), "double")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm import vectors
 from monthwise.llm.exact_search import SortedLists, nearest_scaled_vectors, top_inner_products
-from monthwise.llm.permutation_index import near_vectors, nearest_vectors
+from monthwise.llm.permutation_index import PivotFiles, near_vectors, nearest_vectors
 from monthwise.llm.vectors import vector_rows
 
 
@@ -118,3 +118,14 @@ def test_large_groups_of_copies_cost_no_recall(spark):
     values /= np.linalg.norm(values, axis=1)[:, None]
     for first in range(3):
         assert recall(spark, values, list(range(first, 6000, 150))) >= 0.9
+
+
+@pytest.mark.parametrize("every", [6000, 20])
+def test_extremely_long_vectors_cost_no_recall(spark, every):
+    rng = np.random.default_rng(7)
+    values = rng.normal(size=(6000, 64))
+    values /= np.linalg.norm(values, axis=1)[:, None]
+    values[7::every] *= 1e9
+    assert recall(spark, values, list(range(0, 6000, 100))) >= 0.9
+    files = PivotFiles(np.arange(6000), values, values[:256])
+    assert np.diff(files.starts).min() > 0, "a pivot is near no vector"
