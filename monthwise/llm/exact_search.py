@@ -89,6 +89,5 @@ def nearest_scaled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     query_id, rank (from 1), vec_id, score.
     """
     table = read_table(spark, data_dir, "embeddings")
-    rows = vector_rows(table, "vec_id", F.col("embedding"))
-    scaled = rows.select("id", F.transform("v", lambda x: F.floor(x * SCALE).cast("double")).alias("v"))
+    scaled = vector_rows(table, "vec_id", F.col("embedding"), lambda v: F.transform(v, lambda x: F.floor(x * SCALE).cast("double")))
     return top_inner_products(scaled.where(F.col("id") % QUERY_EVERY == 0), scaled)

@@ -22,17 +22,18 @@ def usable(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & ~odd, F.lit(False))
 
 
-def vector_rows(table: DataFrame, id_col: str, vector: Column) -> DataFrame:
-    """``(id, v)``: one row per id with a usable vector; of an id's differing vectors the smallest."""
+def vector_rows(table: DataFrame, id_col: str, vector: Column, counted: Callable[[Column], Column] = lambda v: v) -> DataFrame:
+    """``(id, v)``: the usable vectors as ``counted``; rows that then repeat both id and vector count once."""
     rows = table.select(F.col(id_col).cast("long").alias("id"), vector.cast("array<double>").alias("v"))
-    return rows.where(F.col("id").isNotNull() & usable(F.col("v"))).groupBy("id").agg(F.min("v").alias("v"))
+    return rows.where(F.col("id").isNotNull() & usable(F.col("v"))).select("id", counted(F.col("v")).alias("v")).distinct()
 
 
 def _blocks(rows: DataFrame, n: int, name: str) -> DataFrame:
-    """Rows packed into ``n`` blocks for each vector length, each a row of ids and joined components."""
-    packed = rows.groupBy(F.size("v").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(n)).alias(name)).agg(
-        F.collect_list(F.struct("id", "v")).alias("rows"))
-    return packed.select("dim", name, F.col("rows.id").alias(f"{name}_ids"), F.flatten("rows.v").alias(f"{name}_values"))
+    """Rows packed into ``n`` blocks for each vector length, each a row of ids, vector hashes and joined components."""
+    packed = rows.groupBy(F.size("v").alias("dim"), F.pmod(F.xxhash64("id", "v"), F.lit(n)).alias(name)).agg(
+        F.collect_list(F.struct("id", "v", F.xxhash64("v").alias("hash"))).alias("rows"))
+    return packed.select("dim", name, F.col("rows.id").alias(f"{name}_ids"), F.col("rows.hash").alias(f"{name}_hashes"),
+                         F.flatten("rows.v").alias(f"{name}_values"))
 
 
 def search(queries: DataFrame, candidates: DataFrame, k: int, make: Callable[[], Searcher], score_type: str) -> DataFrame:
@@ -40,13 +41,14 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, make: Callable[[],
 
     Every block of queries meets every block of candidates of the same vector length in one
     row, so memory stays the same at any table size.  The ``k`` best of each block are merged
-    with a window that drops all but ``k`` rows of a query before they are shuffled.
+    with a window that drops all but ``k`` rows of a query before they are shuffled.  Differing
+    vectors of one id are queries and candidates of their own, each query with its own ranks.
     Returns query_id, rank, vec_id, score.
     """
     n_query, n_candidate = (max(1, -(-t.count() // BLOCK)) for t in (queries, candidates))
     # the queries are the smaller side, so they are sent to the candidates' blocks
     asked = _blocks(queries, n_query, "query").withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(n_candidate - 1))))
-    pairs = _blocks(candidates, n_candidate, "candidate").join(
+    pairs = _blocks(candidates, n_candidate, "candidate").drop("candidate_hashes").join(
         asked.withColumn("candidate", F.col("candidate").cast("long")), ["dim", "candidate"])
     pairs = pairs.repartition(min(n_query * n_candidate, 100_000), "dim", "candidate", "query")
     kind = pa.int64() if score_type == "long" else pa.float64()
@@ -55,15 +57,16 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, make: Callable[[],
         searcher = make()
         for batch in batches:
             for i in range(batch.num_rows):
-                ids, values, asked_ids, asked_values = (
+                ids, values, asked_ids, hashes, asked_values = (
                     batch.column(c)[i].values.to_numpy(zero_copy_only=False)
-                    for c in ("candidate_ids", "candidate_values", "query_ids", "query_values"))
+                    for c in ("candidate_ids", "candidate_values", "query_ids", "query_hashes", "query_values"))
                 q, c, score = searcher(ids, values.reshape(len(ids), -1), asked_ids, asked_values.reshape(len(asked_ids), -1))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(asked_ids[q]), pa.array(ids[c]), pa.array(score, kind)], ["query_id", "vec_id", "score"])
+                    [pa.array(asked_ids[q]), pa.array(hashes[q]), pa.array(ids[c]), pa.array(score, kind)],
+                    ["query_id", "hash", "vec_id", "score"])
 
-    found = pairs.mapInArrow(compare, f"query_id long, vec_id long, score {score_type}")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = pairs.mapInArrow(compare, f"query_id long, hash long, vec_id long, score {score_type}")
+    best = Window.partitionBy("query_id", "hash").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
 

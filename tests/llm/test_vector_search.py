@@ -129,3 +129,11 @@ def test_extremely_long_vectors_cost_no_recall(spark, every):
     assert recall(spark, values, list(range(0, 6000, 100))) >= 0.9
     files = PivotFiles(np.arange(6000), values, values[:256])
     assert np.diff(files.starts).min() > 0, "a pivot is near no vector"
+
+
+@pytest.mark.parametrize("search", [top_inner_products, near_vectors])
+def test_differing_vectors_of_one_id_all_take_part(spark, search):
+    given = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [0.0, 3.0]), (2, [2.0, 1.0]), (2, [5.0, 0.0])]
+    rows = vector_rows(spark.createDataFrame(given, "id long, v array<double>"), "id", F.col("v"))
+    found = search(rows.where("id = 1"), rows, 2).select("rank", "vec_id", "score").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 3.0), (1, 2, 5.0), (2, 2, 0.0), (2, 2, 2.0)]
