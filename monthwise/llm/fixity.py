@@ -36,10 +36,11 @@ def placed(records: DataFrame, id_col: str, length_col: str) -> DataFrame:
 
 
 def _parent(level: DataFrame, order: str, span: int) -> DataFrame:
-    """One node for each ``span`` of ``order``, hashed over its children in order."""
+    """One node for each ``span`` of ``order``, hashed over its children in order; null if a child is."""
     children = F.array_sort(F.collect_list(F.struct(order, "digest")))
     joined = F.array_join(F.transform(children, lambda c: F.concat_ws(":", c[order], c["digest"])), ",")
-    return level.groupBy("replica", "file", F.floor(F.col(order) / span).alias("node")).agg(F.sha2(joined, 256).alias("digest"))
+    return level.groupBy("replica", "file", F.floor(F.col(order) / span).alias("node")).agg(
+        F.when(F.count("digest") == F.count("*"), F.sha2(joined, 256)).alias("digest"))
 
 
 def audit(records: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def audit(records: DataFrame) -> DataFrame:
     ranges of ranges.  Roots are compared first, then only the children of nodes that differ,
     down to the records.  Columns: file, offset, digest (that most replicas have; null in a
     tie), damaged (replicas that have another or none; in a tie all).  Rows repeated in full
-    count once; a replica with two digests for one place is damaged there.
+    count once; a replica with two digests for one place is damaged there, and so is one
+    whose digest is null, as of a record that cannot be read.
     """
     records = stored(records.select("replica", "file", "offset", "digest").distinct(), "records")
     replicas, furthest = records.agg(F.array_sort(F.collect_set("replica")), F.max("offset")).first()
@@ -61,8 +63,10 @@ def audit(records: DataFrame) -> DataFrame:
         nodes = -(-nodes // FANOUT)
 
     def differing(level: DataFrame, key: str) -> DataFrame:
-        seen = level.groupBy("file", key).agg(F.count_distinct("digest").alias("kinds"), F.count("*").alias("n"))
-        return seen.where((F.col("kinds") != 1) | (F.col("n") != len(replicas))).select("file", key)
+        seen = level.groupBy("file", key).agg(
+            F.count_distinct("digest").alias("kinds"), F.count("digest").alias("known"), F.count("*").alias("n"))
+        alike = (F.col("kinds") == 1) & (F.col("known") == len(replicas)) & (F.col("n") == len(replicas))
+        return seen.where(~alike).select("file", key)
 
     bad = differing(levels[-1], "node")
     for level in reversed(levels[:-1]):
@@ -72,7 +76,8 @@ def audit(records: DataFrame) -> DataFrame:
     suspects = suspects.join(differing(suspects, "offset"), ["file", "offset"], "left_semi")
 
     votes = suspects.groupBy("file", "offset", "digest").agg(F.collect_set("replica").alias("having"))
-    found = votes.groupBy("file", "offset").agg(F.array_sort(F.collect_list(F.struct((-F.size("having")).alias("rank"), "digest", "having"))).alias("votes"))
+    rank = F.when(F.col("digest").isNull(), 0).otherwise(-F.size("having")).alias("rank")
+    found = votes.groupBy("file", "offset").agg(F.array_sort(F.collect_list(F.struct(rank, "digest", "having"))).alias("votes"))
     first = F.get("votes", F.lit(0))
     most = (-first["rank"] * 2 > len(replicas))
     double = F.flatten(F.transform(F.slice("votes", 2, len(replicas) + 1), lambda v: v["having"]))

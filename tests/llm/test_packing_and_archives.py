@@ -90,6 +90,14 @@ def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     assert audit(records.where("replica = 'a'")).count() == audit(records.limit(0)).count() == 0
 
 
+def test_unreadable_records_are_damage(spark):
+    held = {0: ("x", "x", "x"), 1: ("x", None, "x"), 2: (None, None, None), 3: ("x", None, None)}
+    rows = [(name, 0, at, digest) for at, digests in held.items() for name, digest in zip("abc", digests, strict=True)]
+    found = audit(spark.createDataFrame(rows, "replica string, file long, offset long, digest string")).collect()
+    assert {r["offset"]: (r["digest"], r["damaged"]) for r in found} == {
+        1: ("x", ["b"]), 2: (None, ["a", "b", "c"]), 3: (None, ["a", "b", "c"])}
+
+
 def test_record_of_nulls(spark):
     record = spark.range(1).select(warc_record(F.lit(None).cast("string"), F.lit(None).cast("string"))).first()[0]
     assert record.endswith("Content-Length: 0\r\n\r\n\r\n\r\n")
