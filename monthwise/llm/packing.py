@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.llm.storage import numbered
+from monthwise.llm.simhash import fingerprints, near_duplicates
+from monthwise.llm.storage import numbered, stored
 from monthwise.llm.words import WORD, word_count
 from monthwise.runtime import read_table
 
@@ -68,7 +69,7 @@ def dealt(pieces: DataFrame, rows: int) -> DataFrame:
 
 def cluster_of(text: Column) -> Column:
     """A number shared by texts that differ in case and white space only."""
-    return F.xxhash64(F.regexp_replace(F.lower(text), r"\s+", " "))
+    return F.xxhash64(F.trim(F.regexp_replace(F.lower(text), r"\s+", " ")))
 
 
 def packed_pieces(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
@@ -88,23 +89,29 @@ def packed_pieces(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Packs all documents into sequences of 2,048 words, one document of a source or text in each.
+    """Packs all documents into sequences of 2,048 words, one document of a source or group of near copies in each.
 
     Columns as in ``packed_pieces``.
     """
     docs = read_table(spark, data_dir, "documents")
     text = F.coalesce(F.col("text"), F.lit(""))
-    return packed_pieces(numbered(docs.select("doc_id", "source", cluster_of(text).alias("cluster"), word_count(text).alias("size")), "sizes", "row"))
+    # lower() also evens out letters beyond A-Z, which fingerprints tell apart
+    rows = numbered(docs.select("doc_id", "source", fingerprints(F.lower(text)).alias("fingerprint"), word_count(text).alias("size")), "sizes", "row")
+    grouped = near_duplicates(rows, "row").withColumnRenamed("component_id", "cluster")
+    return packed_pieces(stored(grouped.select("doc_id", "source", "cluster", "size"), "clusters"))
 
 
 def sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """The texts of ``docs(doc_id, text, source)`` packed into sequences.
 
+    Rows of one ``doc_id`` are kept apart, as a document may come once whole and once cut; near
+    copies under other ids should be gone before.  Without an id, equal texts are kept apart.
     Columns: sequence_id, doc_ids, words, text (the pieces, parted by an empty line).  Texts
     without words are left out, as they add nothing to a sequence.
     """
     cut = rf"(?:[\x20\x09-\x0D]*+{WORD}+){{1,{capacity}}}+"
-    pieces = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "source", cluster_of(F.col("text")).alias("cluster"),
+    doc_id = F.col("doc_id").cast("long")
+    pieces = docs.select(doc_id.alias("doc_id"), "source", F.coalesce(doc_id, cluster_of(F.col("text"))).alias("cluster"),
                          F.explode(F.regexp_extract_all("text", F.lit(cut), F.lit(0))).alias("text"))
     pieces = dealt(pieces.withColumn("words", word_count(F.col("text"))), docs.count())
 

@@ -64,6 +64,15 @@ def test_documents_are_packed_whole_and_apart(spark, scratch):
     assert sequences(docs.limit(0)).count() == 0
 
 
+def test_near_copies_and_repeats_are_kept_apart(spark, scratch):
+    text = " ".join(f"w{i}" for i in range(900))
+    form = "doc_id long, text string, source string"
+    spark.createDataFrame([(1, text, None), (2, text + "\n", None), (3, text + " more", None)], form).write.parquet(f"{scratch}/documents.parquet")
+    assert len({p["sequence_id"] for p in packed_documents(spark, scratch).collect()}) == 3
+    repeats = spark.createDataFrame([(1, text, None), (1, text[:2000], None), (None, text, None), (None, text + "\n", None)], form)
+    assert sequences(repeats.where("doc_id = 1")).count() == sequences(repeats.where("doc_id is null")).count() == 2
+
+
 def test_audit_finds_exactly_the_damage(spark, monkeypatch):
     monkeypatch.setattr(fixity, "LEAF_BYTES", 500)
     monkeypatch.setattr(fixity, "FILE_BYTES", 20_000)
