@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.llm.columns import let
 from monthwise.llm.storage import stored, unused_name
 from monthwise.runtime import read_table
 
@@ -22,9 +23,10 @@ FEWEST_WORDS = 50
 MOST_REPEATED = 50
 
 #: Documents on which costs and rejections of the rules are estimated.  They only decide the order
-#: in which rules are asked, never a verdict.
+#: in which rules are asked, never a verdict.  Longer texts are left out, as the driver hands them on.
 SAMPLE_SHARE = 0.05
 SAMPLE_ROWS = 1_000
+SAMPLE_CHARS = 20_000
 
 
 class Rule(NamedTuple):
@@ -34,11 +36,6 @@ class Rule(NamedTuple):
     rejects: Column
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of ``value``, which is worked out once however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a window of three that is found twice or more, its first place included.
 
@@ -163,7 +160,8 @@ def judged(docs: DataFrame, text_col: str = "text", measures_col: str = "measure
     text, found = F.coalesce(F.col(text_col), F.lit("")), F.col(measures_col)
     measured = docs.withColumn(measures_col, measures(F.col(text_col)))
     rules = usual_rules(text, found)
-    sample = docs.select(text_col).sample(SAMPLE_SHARE, seed=1).limit(SAMPLE_ROWS).withColumn(measures_col, measures(F.col(text_col)))
+    drawn = docs.select(F.col(text_col).cast("string")).where(F.length(text_col) <= SAMPLE_CHARS).sample(SAMPLE_SHARE, seed=1).head(SAMPLE_ROWS)
+    sample = docs.sparkSession.createDataFrame(drawn, f"`{text_col}` string").withColumn(measures_col, measures(F.col(text_col)))
     order = by_worth(stored(sample.where(~base_failed(found)), "rules"), rules)
     return measured.withColumn(failed_col, base_failed(found)).withColumn(rule_col, F.when(~F.col(failed_col), first_rejection(order)))
 
