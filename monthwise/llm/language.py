@@ -91,8 +91,10 @@ def learn(docs: DataFrame, id_col: str, text_col: str, lang_col: str) -> Profile
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                keys, counts = np.unique(np.concatenate([ngrams(t) for t in rows["text"]]), return_counts=True)
-                yield pd.DataFrame({"lang": lang, "gram": keys, "n": counts})
+                # only one text's n-grams are held with their repeats
+                each = [np.unique(ngrams(t), return_counts=True) for t in rows["text"]]
+                found = pd.DataFrame({"gram": np.concatenate([k for k, _ in each]), "n": np.concatenate([n for _, n in each])})
+                yield found.groupby("gram", as_index=False)["n"].sum().assign(lang=lang)[["lang", "gram", "n"]]
 
     counts = texts.select("lang", "text").mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     ranked = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")

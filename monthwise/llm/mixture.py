@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from monthwise.llm.storage import numbered, place_in_files, stored, unused_name
-from monthwise.llm.words import word_count, word_slice
+from monthwise.llm.words import word_count, word_slices
 from monthwise.runtime import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -18,9 +18,9 @@ SEED = 17
 BUCKET_ROWS = 4_000
 #: Block numbers that one row is turned into at a time, so that a large source is spread over tasks.
 SPREAD = 10_000
-#: A prime above every possible number of blocks (3e9, where products would leave the range of a
-#: long), so multiplying by it modulo that number permutes the blocks.
-PRIME = 2**32 - 5
+#: Random steps tried for a source; the first without a common divisor with its number of blocks
+#: permutes them.  Sources have at most 3e9 blocks, so that products stay within a long.
+STEPS = 64
 
 
 def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
@@ -65,14 +65,27 @@ def offsets(rows: DataFrame, key: str) -> DataFrame:
             .drop("bucket", "base", "ahead"))
 
 
+def without_common_divisor(a: Column, b: Column) -> Column:
+    """Whether two positive longs have no common divisor but 1, by Euclid's algorithm."""
+    form = "struct<a:long,b:long>"
+    start = F.struct(a.alias("a"), b.alias("b")).cast(form)
+    # the remainders at least halve in two steps, so 90 are enough for any long below 2^45
+
+    def step(state: Column, _: Column) -> Column:
+        rest = F.when(state["b"] > 0, F.struct(state["b"].alias("a"), (state["a"] % F.greatest(state["b"], F.lit(1))).alias("b")))
+        return F.coalesce(rest, state).cast(form)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(90)), start, step, lambda s: s["a"] == 1)
+
+
 def slots(sources: DataFrame) -> DataFrame:
-    """The blocks that the mix takes: ``(s, block, repeat, words, shard)``.
+    """The blocks that the mix takes: ``(s, place, block, repeat, words, shard)``.
 
     A source fills as many places as its target needs.  Each place draws its output shard
     evenly at random, which makes the number of places that a shard gets from each source
     multinomial while every source still meets its target.  The places of a source run through
-    a pseudorandom permutation of its blocks, and again for each repeat; the last place takes
-    only the words still missing.
+    its own pseudorandom permutation of its blocks, and again for each repeat; the last place
+    takes only the words still missing.
     """
     size, length = F.col("source_size"), F.lit(BLOCK_WORDS)
     plan = (sources.where((size > 0) & (F.round("target") > 0))
@@ -81,6 +94,9 @@ def slots(sources: DataFrame) -> DataFrame:
             .withColumn("short", size - (F.col("n") - 1) * length)
             .withColumn("rest", F.col("wanted") % size)
             .withColumn("places", F.floor(F.col("wanted") / size) * F.col("n") + F.least("n", F.ceil(F.col("rest") / length) + 1)))
+    # one row for each source
+    tried = F.transform(F.sequence(F.lit(1), F.lit(STEPS)), lambda i: F.pmod(F.xxhash64(F.lit(SEED), "s", i), "n"))
+    plan = plan.withColumn("stride", F.coalesce(F.get(F.filter(tried, lambda x: (x > 0) & without_common_divisor(x, F.col("n"))), F.lit(0)), F.lit(1)))
     shards = F.ceil(F.sum("places").over(Window.partitionBy()) / SHARD_BLOCKS)
     parts = plan.withColumn("shards", shards).withColumn(
         "part", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("places") - 1) / SPREAD))))
@@ -89,18 +105,22 @@ def slots(sources: DataFrame) -> DataFrame:
         "place", F.explode(F.sequence(first, F.least(first + SPREAD, "places") - 1)))
     at, repeat = F.col("place") % F.col("n"), F.floor(F.col("place") / F.col("n"))
     short_at = F.pmod(F.xxhash64(F.lit(SEED), "s", "repeat"), "n")
-    step = (F.lit(PRIME) % F.col("n")) * (F.col("at") - F.col("short_at"))
+    step = F.col("stride") * (F.col("at") - F.col("short_at"))
     before = F.col("repeat") * size + F.col("at") * length - F.when(F.col("at") > F.col("short_at"), length - F.col("short")).otherwise(0)
     whole = F.when(F.col("block") == F.col("n") - 1, F.col("short")).otherwise(length)
     return (places.withColumn("at", at).withColumn("repeat", repeat).withColumn("short_at", short_at)
             .withColumn("block", F.pmod(F.col("n") - 1 + step, "n"))
             .withColumn("words", F.least(whole, F.col("wanted") - before))
             .where("words > 0")
-            .select("s", "block", "repeat", "words", F.pmod(F.xxhash64(F.lit(SEED + 1), "s", "place"), "shards").alias("shard")))
+            .select("s", "place", "block", "repeat", "words", F.pmod(F.xxhash64(F.lit(SEED + 1), "s", "place"), "shards").alias("shard")))
 
 
 def mixed_pieces(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
-    """What the mix takes of each row: ``(key, shard, block, repeat, first, words)``, first counted within the row."""
+    """The index of the mix, written shard by shard: ``(shard, s, block, repeat, key, first, words)``.
+
+    A shard lists the blocks that it drew from each source, and which words of which row make
+    up each block; ``first`` counts within the row.
+    """
     laid = offsets(rows, key).where("size > 0")
     end = F.col("start") + F.col("size")
     block = F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS)))
@@ -108,7 +128,8 @@ def mixed_pieces(rows: DataFrame, sources: DataFrame, key: str) -> DataFrame:
     taken = parts.join(slots(sources), ["s", "block"])
     base = F.col("block") * BLOCK_WORDS
     begin, stop = F.greatest(F.col("start"), base), F.least(F.col("start") + F.col("size"), base + F.col("words"))
-    return taken.select(key, "shard", "block", "repeat", (begin - F.col("start")).alias("first"), (stop - begin).alias("words")).where("words > 0")
+    pieces = taken.select("shard", "s", "block", "repeat", key, (begin - F.col("start")).alias("first"), (stop - begin).alias("words")).where("words > 0")
+    return stored(pieces.repartition("shard").sortWithinPartitions("shard", "s", "repeat", "block", "first"), "mixture")
 
 
 def _sized(docs: DataFrame, source_col: str, size: Column, row: str) -> tuple[DataFrame, DataFrame]:
@@ -151,8 +172,7 @@ def mixed_documents(docs: DataFrame, source_col: str = "source", text_col: str =
     part = pieces.join(rows, "row").select(
         F.col("row").alias(row), F.when(F.col("taken") < F.col("size"), F.col("pieces")).alias(cut := unused_name(docs, "pieces")))
     text = F.col(text_col)
-    chosen = F.when(F.col(cut).isNull(), text).otherwise(
-        F.array_join(F.transform(cut, lambda p: word_slice(text, p["first"], p["words"])), ""))
+    chosen = F.when(F.col(cut).isNull(), text).otherwise(word_slices(text, F.col(cut)))
     out = held.join(part, row).withColumn(text_col, chosen)
     if length_col in docs.columns:
         kind = docs.schema[length_col].dataType

@@ -61,9 +61,9 @@ def _packed(group: pd.DataFrame, capacity: int) -> pd.DataFrame:
     return out.assign(place=out.groupby("sequence_id")["words"].cumsum() - out["words"])
 
 
-def dealt(pieces: DataFrame, rows: int) -> DataFrame:
-    """Pieces dealt evenly into groups, whatever key or source is frequent."""
-    groups = max(1, -(-rows // GROUP))
+def dealt(pieces: DataFrame, number: int) -> DataFrame:
+    """The ``number`` of pieces dealt evenly into groups, whatever key or source is frequent."""
+    groups = max(1, -(-number // GROUP))
     return pieces.withColumn("deal", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
 
 
@@ -113,7 +113,9 @@ def sequences(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     doc_id = F.col("doc_id").cast("long")
     pieces = docs.select(doc_id.alias("doc_id"), "source", F.coalesce(doc_id, cluster_of(F.col("text"))).alias("cluster"),
                          F.explode(F.regexp_extract_all("text", F.lit(cut), F.lit(0))).alias("text"))
-    pieces = dealt(pieces.withColumn("words", word_count(F.col("text"))), docs.count())
+    # counted in the documents, as pieces with their texts would have to be cut twice or stored
+    number = docs.agg(F.sum(F.ceil(word_count(F.col("text")) / capacity))).first()[0] or 0
+    pieces = dealt(pieces.withColumn("words", word_count(F.col("text"))), number)
 
     def joined(group: pd.DataFrame) -> pd.DataFrame:
         bins = _packed(group, capacity).groupby("sequence_id", as_index=False)

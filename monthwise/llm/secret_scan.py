@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from monthwise.llm.columns import let
 from monthwise.llm.storage import unused_name
 from monthwise.runtime import read_table
 
@@ -17,13 +18,16 @@ ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 LEAST_VALUE = 8
 
-#: Characters of a candidate string; a candidate has a digit and is as long as a window or longer.
+#: Characters of a candidate string, which is at least as long as a window.
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 WINDOW = 20
 #: Bits per character at which a window counts as random, for each class of characters; the first
-#: class that holds the whole candidate counts.  Digits alone are numbers, never secrets.
-CLASSES = ((r"^[0-9+/_=-]+$", 99.0), (r"^[0-9a-fA-F-]+$", 3.0), (r"^[0-9A-Z_-]+$|^[0-9a-z_-]+$", 3.6), (r".", 3.8))
+#: class that holds the whole candidate counts.  Digits alone are numbers, and letters of one case
+#: alone are words or paths, never secrets.  Letters of both cases must come close to 4.32 bits, the
+#: most that a window can have, as names joined from capitalised words reach 3.9.
+CLASSES = ((r"^[0-9+/_=-]+$", 99.0), (r"^[a-z+/_=-]+$|^[A-Z+/_=-]+$", 99.0), (r"^[A-Za-z+/_=-]+$", 4.0),
+           (r"^[0-9a-fA-F-]+$", 3.0), (r"^[0-9A-Z_-]+$|^[0-9a-z_-]+$", 3.6), (r".", 3.8))
 #: Strings that look random and are no secrets: identifiers, content hashes in markup, placeholders.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
@@ -62,7 +66,8 @@ def highest_entropy(string: Column) -> Column:
     """The highest Shannon entropy, in bits per character, of the windows of ``WINDOW`` characters.
 
     The window slides by one character at a time.  Its entropy is log2(w) - sum(c log2 c) / w
-    over the counts c of its characters, and a step changes two of them.
+    over the counts c of its characters, and a step changes two of them.  The string is turned
+    into character numbers once, so the time grows with its length.
     """
     form = "struct<counts:array<int>,total:double,highest:double>"
     start = F.struct(F.array_repeat(F.lit(0), len(SYMBOLS) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("highest")).cast(form)
@@ -70,33 +75,37 @@ def highest_entropy(string: Column) -> Column:
     def part(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(0.0)
 
-    def place(i: Column) -> Column:
-        return F.when(i > 0, F.instr(F.lit(SYMBOLS), string.substr(i, F.lit(1)))).otherwise(0)
-
-    def step(state: Column, i: Column) -> Column:
-        # place 0 stands for the characters before the string, which leave without having entered
-        new, old = place(i), place(i - WINDOW)
+    def step(state: Column, x: Column) -> Column:
+        new, old = x["new"], x["old"]
         more, less = F.get(state["counts"], new), F.get(state["counts"], old)
         counts = F.transform(state["counts"], lambda c, j: c + (j == new).cast("int") - ((j == old) & (old > 0)).cast("int"))
         total = state["total"] + F.when(new == old, 0.0).otherwise(
             part(more + 1) - part(more) + F.when(old > 0, part(less - 1) - part(less)).otherwise(0.0))
-        bits = F.when(i >= WINDOW, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
+        bits = F.when(old >= 0, F.log2(F.lit(float(WINDOW))) - total / WINDOW).otherwise(0.0)
         return F.struct(counts.alias("counts"), total.alias("total"), F.greatest(state["highest"], bits).alias("highest")).cast(form)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(string)), start, step, lambda s: s["highest"])
+    def highest(numbers: Column) -> Column:
+        # nothing leaves before the first window is full: -1 while it fills, 0 when it is full
+        leaving = F.concat(F.array_repeat(F.lit(-1), WINDOW - 1), F.array(F.lit(0)), numbers)
+        moves = F.arrays_zip(numbers.alias("new"), F.slice(leaving, F.lit(1), F.size(numbers)).alias("old"))
+        return F.aggregate(moves, start, step, lambda s: s["highest"])
+
+    return let(F.transform(F.split(string, ""), lambda c: F.instr(F.lit(SYMBOLS), c)), highest)
 
 
 def random_spans(text: Column, known: Column) -> Column:
     """Candidate strings with a random window, except allowed ones and those that touch a ``known`` span."""
 
-    def suspect(span: Column) -> Column:
-        string = text.substr(span["start"] + 1, span["end"] - span["start"])
+    def suspect(x: Column) -> Column:
+        span, string = x["span"], x["string"]
         limit = reduce(lambda rest, c: F.when(string.rlike(c[0]), c[1]).otherwise(rest), reversed(CLASSES), F.lit(99.0))
         allowed = reduce(lambda a, b: a | b, [string.rlike(p) for p in ALLOWED])
         touches = F.exists(known, lambda k: (k["start"] < span["end"]) & (span["start"] < k["end"]))
-        return ~touches & ~allowed & (highest_entropy(string) >= limit)
+        # classes whose strings are never secrets need no entropy
+        return (limit < 99) & ~touches & ~allowed & (highest_entropy(string) >= limit)
 
-    return F.filter(spans(text, CANDIDATE, "random", 0, WINDOW), suspect)
+    found = F.arrays_zip(spans(text, CANDIDATE, "random").alias("span"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("string"))
+    return F.transform(F.filter(found, suspect), lambda x: x["span"])
 
 
 def scan(docs: DataFrame, text_col: str, base_col: str, all_col: str) -> DataFrame:

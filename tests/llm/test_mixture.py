@@ -45,6 +45,15 @@ def test_blocks_are_taken_evenly_and_shards_drawn_at_random(spark, monkeypatch):
     assert min(shards.values()) > 60 and max(shards.values()) < 140 and len(set(shards.values())) > 3
 
 
+def test_every_source_has_its_own_permutation(spark):
+    sources = spark.createDataFrame([(s, 1024 * 190, 1024.0 * 190) for s in range(6)], "s long, source_size long, target double")
+    orders = defaultdict(list)
+    for r in slots(sources).orderBy("s", "place").collect():
+        orders[r["s"]].append(r["block"])
+    assert all(sorted(x) == list(range(190)) for x in orders.values())
+    assert len({(x[1] - x[0]) % 190 for x in orders.values()}) > 3
+
+
 @pytest.fixture()
 def docs(spark):
     words = [f"w{i}" for i in range(3000)]
