@@ -52,7 +52,7 @@ def test_order_decides_cost_and_not_the_verdict(spark, docs, monkeypatch):
 
 def test_rules_that_reject_more_for_their_cost_come_first(spark):
     rows = spark.range(1000).withColumn("text", F.repeat(F.lit("a b "), 2000)).cache()
-    rules = [Q.Rule("never", F.col("id") < 0), Q.Rule("slow", (F.regexp_count(F.repeat("text", F.lit(200)), F.lit("a b")) > 0) & (F.col("id") < 500)),
+    rules = [Q.Rule("never", F.col("id") < 0), Q.Rule("slow", (F.regexp_count(F.repeat("text", F.lit(60)), F.lit("a b")) > 0) & (F.col("id") < 500)),
              Q.Rule("implied", F.col("id") < 400), Q.Rule("quick", F.col("id") < 500)]
     assert [rule.name for rule in Q.by_worth(rows, rules)][0] == "quick"
 
