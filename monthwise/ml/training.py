@@ -45,19 +45,25 @@ def prepare_input(train: DataFrame, test: DataFrame, features: Sequence[str], la
         return prep.transform(df.where(F.col(label).isNotNull())).select(
             *keys, "features", F.col(label).cast("double").alias("label"))
 
-    tr = spread(balanced_weights(shape(train), "label", "weight")).persist()
-    return ModelInput(tr, spread(shape(test)).persist(), prep)
+    tr = spread(balanced_weights(shape(train), "label", "weight"), keys).persist()
+    return ModelInput(tr, spread(shape(test), keys).persist(), prep)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give small inputs at least one partition per core so tree aggregation runs in parallel.
+#: Rows in a partition of model input, on average: few in a small table, so that several cores
+#: share it, and many once it has ``SMALL_PARTITIONS``.
+SMALL_ROWS, SMALL_PARTITIONS = 5_000, 200
+MANY_ROWS = 500_000
 
-    Large inputs already have many partitions and are left alone (no extra shuffle).
+
+def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` dealt by ``keys`` into partitions whose number and order depend on the rows alone.
+
+    Forests draw their samples partition by partition, so the same rows give the same model on
+    any machine.  Rows go through one shuffle, which every later pass over them repays.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    rows = df.count()
+    n = max(1, min(-(-rows // SMALL_ROWS), SMALL_PARTITIONS), -(-rows // MANY_ROWS))
+    return df.repartition(n, *keys).sortWithinPartitions(*keys)
 
 
 def class_one_probability(scored: DataFrame, probability: str = "probability") -> DataFrame:
@@ -77,9 +83,11 @@ def fit_random_forest(inp: ModelInput, trees: int = 300, max_depth: int = 8, min
 
 
 def fit_gradient_boosting(inp: ModelInput, rounds: int = 100, step: float = 0.1, depth: int = 5,
-                          positive_weight: float = 30.0, seed: int = 42):
-    """Boosted trees with positives weighted ``positive_weight`` to 1."""
-    train = inp.train.withColumn("weight", F.when(F.col("label") == 1, positive_weight).otherwise(1.0))
+                          positive_weight: float | None = 30.0, seed: int = 42):
+    """Boosted trees with positives weighted ``positive_weight`` to 1, or as balanced as the input if none is given."""
+    train = inp.train
+    if positive_weight is not None:
+        train = train.withColumn("weight", F.when(F.col("label") == 1, positive_weight).otherwise(1.0))
     gbt = GBTClassifier(maxIter=rounds, stepSize=step, maxDepth=depth, weightCol="weight", seed=seed)
     return gbt.fit(train)
 
