@@ -7,8 +7,13 @@ composition of them.  Wide results are produced in one ``agg`` and reshaped with
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,20 +143,71 @@ def guarded_corr(a: Column, b: Column) -> Column:
     return F.when(ok, F.try_divide(F.covar_samp(aa, bb), F.sqrt(va * vb)))
 
 
+class PairMoments(NamedTuple):
+    """Moments of column i over the rows where column j is known too, at [i, j]."""
+
+    n: np.ndarray
+    mean: np.ndarray
+    square: np.ndarray  # sum of squared deviations of i
+    product: np.ndarray  # sum of products of the deviations of i and j
+    low: np.ndarray
+    high: np.ndarray
+
+
+def pair_moments(x: np.ndarray) -> PairMoments:
+    """Moments of all pairs of columns from matrix products over masked values; NaN is missing."""
+    known = ~np.isnan(x)
+    shift = np.where(known, x, 0).sum(0) / np.maximum(known.sum(0), 1)
+    apart, seen = np.where(known, x - shift, 0), known.astype(float)
+    n = seen.T @ seen
+    total, size = apart.T @ seen, np.maximum(n, 1)
+    low, high = (np.stack([at(np.where(known & known[:, [j]], x, far), axis=0, initial=far) for j in range(x.shape[1])], axis=1)
+                 for at, far in ((np.min, np.inf), (np.max, -np.inf)))
+    return PairMoments(n, shift[:, None] + total / size, (apart**2).T @ seen - total**2 / size, apart.T @ apart - total * total.T / size, low, high)
+
+
+def merged_moments(parts: Sequence[PairMoments]) -> PairMoments:
+    """Moments of all rows from those of their parts, centred on the common mean."""
+    n, mean, square, product, low, high = (np.stack(x) for x in zip(*parts, strict=True))
+    size = np.maximum(n.sum(0), 1)
+    common = (n * mean).sum(0) / size
+    off = mean - common
+    return PairMoments(n.sum(0), common, (square + n * off**2).sum(0), (product + n * off * np.swapaxes(off, 1, 2)).sum(0), low.min(0), high.max(0))
+
+
 def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every unordered column pair over pairwise-complete rows."""
-    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [guarded_corr(F.col(a), F.col(b)).alias(f"c{i}"), F.sum(F.when(both, 1).otherwise(0)).alias(f"n{i}")]
-    wide = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}").alias("corr"),
-                 F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long").alias("n"))
-        for i, (a, b) in enumerate(pairs)
-    ])
-    return wide.select(F.inline(entries))
+    """Pearson correlation of every unordered column pair over pairwise-complete rows.
+
+    Each task reduces its rows to the moments of all pairs in one pass; what the tasks found is
+    merged pair by pair.  A NaN counts as missing.  ``corr`` is null for fewer than two rows or
+    a column that is constant on them.
+    """
+    k = len(columns)
+    pairs = [(i, j) for i in range(k) for j in range(i + 1, k)]
+    fields = [f"{name}_{side}" for name in PairMoments._fields for side in ("ij", "ji")]
+    schema = "i int, j int, " + ", ".join(f"{f} double" for f in fields)
+
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = None
+        for batch in batches:
+            x = np.column_stack([c.to_numpy(zero_copy_only=False).astype(float) for c in batch.columns])
+            found = merged_moments([found, pair_moments(x)] if found else [pair_moments(x)])
+        if found:
+            rows = [(i, j, *[float(m[at]) for m in found for at in ((i, j), (j, i))]) for i, j in pairs]
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["i", "j", *fields]).astype({"i": "int32", "j": "int32"}), preserve_index=False)
+
+    def of_pair(rows: pd.DataFrame) -> pd.DataFrame:
+        i, j = (int(rows[c].iloc[0]) for c in ("i", "j"))
+        parts = [PairMoments(*[np.array([[0, a], [b, 0]]) for a, b in zip(r[::2], r[1::2], strict=True)]) for r in rows[fields].to_numpy()]
+        all_rows = merged_moments(parts)
+        varied = all_rows.n[0, 1] >= 2 and (all_rows.low < all_rows.high)[[0, 1], [1, 0]].all()
+        corr = all_rows.product[0, 1] / np.sqrt(all_rows.square[0, 1] * all_rows.square[1, 0]) if varied else None
+        return pd.DataFrame({"col_a": [columns[i]], "col_b": [columns[j]], "corr": [corr], "n": [int(all_rows.n[0, 1])]})
+
+    found = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]).mapInArrow(of_task, schema)
+    # pairs without any rows are listed too
+    none = df.sparkSession.createDataFrame([(i, j, *[0.0] * 8, math.inf, math.inf, -math.inf, -math.inf) for i, j in pairs], schema)
+    return found.union(none).groupBy("i", "j").applyInPandas(of_pair, "col_a string, col_b string, corr double, n long")
 
 
 def class_means(df: DataFrame, measures: Sequence[str], label: str) -> DataFrame:
