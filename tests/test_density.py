@@ -41,3 +41,33 @@ def test_loess_matches_brute_force(spark):
 def test_local_regression_job_runs(spark, sf0001):
     out = DJ.local_regression(spark, sf0001).collect()
     assert len(out) == 50
+
+
+def test_loess_on_heavy_ties_nulls_and_few_rows(spark):
+    rng = np.random.default_rng(6)
+    # a third of all rows share one score, the rest are heavy-tailed
+    xs = np.concatenate([np.full(400, 0.5), rng.lognormal(0, 1.5, 800)])
+    ys = np.sin(xs) + rng.normal(0, 0.1, len(xs))
+    rows = [(float(a), float(b)) for a, b in zip(xs, ys)] + [(None, 1.0), (2.0, None)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    got = DN.loess(df, "score", "label", 25, 0.6).orderBy("grid_index").collect()
+    assert len(got) == 25
+    for r in got:
+        assert r.fitted == pytest.approx(_brute_loess(xs, ys, r.score, 0.6), rel=1e-8, abs=1e-9)
+    same = spark.createDataFrame([(1.0, 0.0)] * 5, "score double, label double")
+    assert [r.fitted for r in DN.loess(same, "score", "label", 3).collect()] == [None] * 3
+    assert DN.loess(same.limit(0), "score", "label", 3).count() == 0
+
+
+def test_density_matches_direct_sum(spark):
+    rng = np.random.default_rng(7)
+    values = {0: np.concatenate([rng.normal(0, 1, 500), np.full(250, 3.0)]), 1: rng.exponential(5, 60)}
+    df = spark.createDataFrame([(k, float(x)) for k, xs in values.items() for x in xs] + [(1, None), (2, 4.0)],
+                               "kind int, value double")
+    got = DN.gaussian_kde(df, "value", "kind", 40).collect()
+    assert {r.kind for r in got} == {0, 1} and len(got) == 80
+    for r in got:
+        xs = values[r.kind]
+        h = xs.std(ddof=1) * len(xs) ** -0.2
+        direct = np.exp(-0.5 * ((r.x - xs) / h) ** 2).sum() / (len(xs) * h * math.sqrt(2 * math.pi))
+        assert r.density == pytest.approx(direct, rel=1e-9, abs=1e-12)
