@@ -5,6 +5,7 @@ import pytest
 
 from monthwise.jobs import preparation as PJ
 from monthwise.jobs.inputs import clean_credit_panel
+from monthwise.operators.boxes import Boxes, distances
 from monthwise.operators.knn import knn_impute
 
 
@@ -52,7 +53,7 @@ def test_small_rows_with_ties_and_patterns(spark):
                 v[j] = None
         rows.append(((i // 10, i % 10), v))
     df = spark.createDataFrame([(a, b, *v) for (a, b), v in rows], "client_nr long, yearmonth int, x double, y double, z double")
-    got = knn_impute(df, ["client_nr", "yearmonth"], ["x", "y", "z"], k=3, buckets=8).collect()
+    got = knn_impute(df, ["client_nr", "yearmonth"], ["x", "y", "z"], k=3, rows_per_box=8).collect()
     _compare(got, brute_force(rows), ["x", "y", "z"])
 
 
@@ -63,3 +64,44 @@ def test_job_matches_brute_force(spark, sf0001):
     got = PJ.knn_impute(spark, sf0001).collect()
     assert len(got) == len(rows)
     _compare(got, brute_force(rows), PJ.MEASURES)
+
+
+def test_hot_rows_few_donors_and_rows_without_coordinates(spark):
+    rng = np.random.default_rng(9)
+    rows = []
+    for i in range(240):
+        v = [7.0, 7.0, 7.0] if i % 3 == 0 else [float(x) for x in rng.lognormal(3, 2, 3)]
+        if i % 5 == 0:
+            v[i % 2] = None
+        rows.append(((i, 1), v))
+    rows += [((900, 1), [None, None, None]), ((901, 1), [None, None, 4.0]), ((902, 1), [7.0, 7.0, None])]
+    schema = "client_nr long, yearmonth int, x double, y double, z double"
+    df = spark.createDataFrame([(a, b, *v) for (a, b), v in rows], schema)
+    got = knn_impute(df, ["client_nr", "yearmonth"], ["x", "y", "z"], rows_per_box=10).collect()
+    assert len(got) == len(rows)
+    _compare(got, brute_force(rows), ["x", "y", "z"])
+
+    few = [((1, 1), [1.0, None, None]), ((2, 1), [2.0, 5.0, None]), ((3, 1), [4.0, 7.0, None])]
+    small = spark.createDataFrame([(a, b, *v) for (a, b), v in few], schema)
+    _compare(knn_impute(small, ["client_nr", "yearmonth"], ["x", "y", "z"]).collect(), brute_force(few), ["x", "y", "z"])
+    assert knn_impute(small.limit(0), ["client_nr", "yearmonth"], ["x", "y", "z"]).count() == 0
+
+
+def test_boxes_leave_most_rows_out():
+    rng = np.random.default_rng(10)
+    compared = []
+    for n in (4_000, 32_000):
+        points = rng.lognormal(0, 1, (n, 3))
+        boxes = Boxes({7: n}, points[:: 16], 4)
+        box = boxes.box_of(points, np.full(n, 7))
+        numbers, sizes = np.unique(box, return_counts=True)
+        boxes.set_extents(numbers, np.array([points[box == b].min(axis=0) for b in numbers]),
+                          np.array([points[box == b].max(axis=0) for b in numbers]))
+        asked = points[:50].copy()
+        asked[:, 2] = np.nan
+        limits = np.sort(distances(asked, points), axis=1)[:, 3]
+        item, reached = boxes.within(asked, np.full(50, 2), limits)
+        near = {(i, b) for i, row in enumerate(distances(asked, points)) for b in box[row <= limits[i]]}
+        assert near <= set(zip(item.tolist(), reached.tolist()))
+        compared.append(sizes[np.searchsorted(numbers, reached)].sum() / 50)
+    assert compared[1] < 3 * compared[0] < 3 * 4_000 / 4
