@@ -83,17 +83,26 @@ def fit_random_forest(inp: ModelInput, trees: int = 300, max_depth: int = 8, min
 
 
 def fit_gradient_boosting(inp: ModelInput, rounds: int = 100, step: float = 0.1, depth: int = 5,
-                          positive_weight: float | None = 30.0, seed: int = 42):
-    """Boosted trees with positives weighted ``positive_weight`` to 1, or as balanced as the input if none is given."""
+                          positive_weight: float | None = 30.0, seed: int = 42, watched: str | None = None,
+                          least_gain: float = 0.01):
+    """Boosted trees with positives weighted ``positive_weight`` to 1, or as balanced as the input if none is given.
+
+    With ``watched``, the name of an entity column, a fifth of the entities is kept out of the trees.
+    Boosting stops once a round no longer lowers their loss by the share ``least_gain``; the model has as
+    many trees as there were useful rounds, ``rounds`` at most.
+    """
     train = inp.train
     if positive_weight is not None:
         train = train.withColumn("weight", F.when(F.col("label") == 1, positive_weight).otherwise(1.0))
-    gbt = GBTClassifier(maxIter=rounds, stepSize=step, maxDepth=depth, weightCol="weight", seed=seed)
+    gbt = GBTClassifier(maxIter=rounds, stepSize=step, maxDepth=depth, weightCol="weight", seed=seed, validationTol=least_gain)
+    if watched is not None:
+        train = train.withColumn("_watched", F.pmod(F.xxhash64(F.lit(seed), watched), F.lit(5)) == 0)
+        gbt = gbt.setValidationIndicatorCol("_watched")
     return gbt.fit(train)
 
 
-def fit_adaboost(inp: ModelInput, rounds: int = 25, depth: int = 2, rate: float = 0.1) -> B.AdaBoostModel:
-    return B.fit_adaboost(inp.train, rounds=rounds, depth=depth, rate=rate, weight="weight")
+def fit_adaboost(inp: ModelInput, rounds: int = 25, depth: int = 2, rate: float = 0.1, real: bool = False) -> B.AdaBoostModel:
+    return B.fit_adaboost(inp.train, rounds=rounds, depth=depth, rate=rate, weight="weight", real=real)
 
 
 def fit_easy_ensemble(inp: ModelInput, keys: Sequence[str], members: int = 10, rounds: int = 10) -> B.MeanEnsemble:
