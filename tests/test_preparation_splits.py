@@ -3,13 +3,16 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from monthwise.jobs import preparation as PJ
 from monthwise.jobs import splits as SJ
 from monthwise.jobs.inputs import clean_credit_panel
+from monthwise.ml.boosting import fit_balanced_forest
 from monthwise.operators import prepare as PR
 from monthwise.operators import ranking
+from monthwise.operators import sampling as SA
 from monthwise.operators.joins import full_outer_on_key, nearest_join
 from tests.oracle import assert_same, duck
 
@@ -138,3 +141,25 @@ def test_approx_median_within_rank_error(spark, sf001):
         assert filled in vals
         assert min(abs(lo - n / 2), abs(hi - n / 2), 0 if lo <= n / 2 <= hi else n) <= 0.01 * n
     assert checked >= 1
+
+
+def test_undersample_takes_the_lowest_hashes_of_each_class(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("k"), (F.col("id") % 100 == 0).cast("int").alias("label"))
+    kept = SA.undersample(rows, "label", ["k"], seed=3)
+    ranked = ranking.ranked_by_hash(rows, ["label"], ["k"], 3).where("_rank < 200").drop("_rank")
+    assert kept.count() == 400 and kept.columns == ranked.columns
+    assert kept.exceptAll(ranked).count() == 0
+
+
+def test_balanced_forest_makes_the_rows_of_a_member_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def measured(x):
+        made.add(1)
+        return float(x % 7)
+
+    rows = spark.range(2_000).select(F.col("id").alias("k"), (F.col("id") % 10 == 0).cast("double").alias("label"),
+                                     array_to_vector(F.array(measured("id"), F.col("id") * 1.0)).alias("features"))
+    fit_balanced_forest(rows, ["k"], members=2, trees_per_member=2, max_depth=4)
+    assert 0 < made.value <= 2 * 2_000
