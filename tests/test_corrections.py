@@ -122,7 +122,9 @@ def test_every_family_scores_a_new_panel_after_reload(spark, sf0001, scratch, fi
     train = TR.prepare_input(panel, panel, columns, "credit_application", ["client_nr", "yearmonth"])
     model = {
         "decision_tree": lambda: TR.fit_decision_tree(train, 3), "random_forest": lambda: TR.fit_random_forest(train, 3, 3),
-        "gradient_boosting": lambda: TR.fit_gradient_boosting(train, 2, depth=2), "adaboost": lambda: TR.fit_adaboost(train, 2),
+        "gradient_boosting": lambda: TR.fit_gradient_boosting(train, 2, depth=2),
+        "light_boosting": lambda: TR.fit_gradient_boosting(train, 2, depth=2, positive_weight=None),
+        "adaboost": lambda: TR.fit_adaboost(train, 2),
         "easy_ensemble": lambda: B.fit_easy_ensemble(train.train, ["client_nr", "yearmonth"], members=2, rounds=2),
     }[family]()
     TP.save_winner(spark, fitted, f"{scratch}/winner", family, model, 0.4, columns)
