@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from monthwise.operators import medians as MD
+from monthwise.operators.prepare import ExactMedianImputer
 
 
 @pytest.mark.parametrize("margin", [MD.MARGIN, 1.0])
@@ -21,3 +22,17 @@ def test_medians_of_more_rows_than_the_sample_are_exact(spark, monkeypatch, marg
     assert isinstance(lower["whole"], int)
     columns = ["whole", "part", "rare", "empty"]
     assert MD.column_medians(rows, columns, halfway=True) == {"whole": 19_999.5, "part": 19_999.5 / 4, "rare": 19_500, "empty": None}
+
+
+def test_the_imputer_reads_its_rows_equally_often_for_few_and_many_columns(spark):
+    rows = spark.range(1_000).select(*[(F.col("id") * i).alias(f"c{i}") for i in range(1, 13)]).cache()
+    rows.count()
+    tracker, jobs = spark.sparkContext.statusTracker(), []
+    for columns in (rows.columns[:2], rows.columns):
+        group = f"medians of {len(columns)} columns"
+        spark.sparkContext.setJobGroup(group, group)
+        model = ExactMedianImputer(inputCols=columns).fit(rows)
+        assert model.getOrDefault(model.medians) == [499.5 * i for i in range(1, len(columns) + 1)]
+        jobs.append(len(tracker.getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
